@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import clicks, counts
+from clicklens.operators import clicks, counts, reports
 from clicklens.sources.tables import read_table
 
 
@@ -55,6 +55,61 @@ def category_clicks_whole_messages(spark: SparkSession, tables_dir: str) -> Data
     return counts.category_clicks(_parsed(spark, tables_dir, split_commas=False))
 
 
+def hourly_category_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept clicks per day, hour and category."""
+    return reports.hourly_category_clicks(_parsed(spark, tables_dir))
+
+
+def status_clicks_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted lines per day and status."""
+    return reports.status_clicks_daily(_parsed(spark, tables_dir))
+
+
+def category_clicks_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily clicks per category with per-day and overall subtotals."""
+    return reports.category_clicks_rollup(counts.category_clicks(_parsed(spark, tables_dir)))
+
+
+def top_categories_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most clicked categories of each day."""
+    return reports.top_categories_daily(counts.category_clicks(_parsed(spark, tables_dir)))
+
+
+def top_referrer_hosts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten referring hosts with the most kept clicks each day."""
+    return reports.top_referrer_hosts_daily(_parsed(spark, tables_dir))
+
+
+def referred_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept clicks, referred clicks and referred share per day and category."""
+    return reports.referred_share_daily(_parsed(spark, tables_dir))
+
+
+def distinct_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct clicking IPs per day and category."""
+    return reports.distinct_ips_daily(_parsed(spark, tables_dir))
+
+
+def approx_distinct_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct clicking IPs per day and category (HyperLogLog++)."""
+    return reports.approx_distinct_ips_daily(_parsed(spark, tables_dir))
+
+
+def new_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and returning clicking IPs per day."""
+    return reports.new_ips_daily(_parsed(spark, tables_dir))
+
+
+def heavy_ips_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IPs making at least one percent of a day's kept clicks."""
+    return reports.heavy_ips_daily(_parsed(spark, tables_dir))
+
+
+def ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of kept clicks per IP with a 30-minute inactivity gap."""
+    return reports.ip_sessions(_parsed(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landed ``click_messages`` table.  It
 # restates the click rules with list functions instead of Spark expressions,
@@ -132,3 +187,53 @@ FROM hosts WHERE host IS NOT NULL GROUP BY day, host, category_id"""
 CATEGORY_CLICKS_WHOLE_MESSAGES_SQL = CATEGORY_CLICKS_SQL.replace(
     _split_sql("value", ",", "','"), "[value]"
 )
+
+HOURLY_CATEGORY_CLICKS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT day, hour, category_id, CAST(count(*) AS BIGINT) AS click_count FROM kept GROUP BY ALL"""
+
+STATUS_CLICKS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT day, status, CAST(count(*) AS BIGINT) AS lines FROM parsed WHERE reason IS NULL GROUP BY ALL"""
+
+CATEGORY_CLICKS_ROLLUP_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT 'day_category' AS level, day, category_id, CAST(count(*) AS BIGINT) AS click_count FROM kept GROUP BY day, category_id
+UNION ALL SELECT 'day', day, NULL, CAST(count(*) AS BIGINT) FROM kept GROUP BY day
+UNION ALL SELECT 'all', NULL, NULL, CAST(count(*) AS BIGINT) FROM kept"""
+
+TOP_CATEGORIES_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY click_count DESC, category_id) AS INTEGER) AS rank,
+       category_id, click_count
+FROM (SELECT day, category_id, CAST(count(*) AS BIGINT) AS click_count FROM kept GROUP BY ALL) QUALIFY rank <= 5"""
+
+TOP_REFERRER_HOSTS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY clicks DESC, host) AS INTEGER) AS rank, host, clicks
+FROM (SELECT day, host, CAST(count(*) AS BIGINT) AS clicks FROM hosts WHERE host IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 10"""
+
+REFERRED_SHARE_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT day, category_id, CAST(count(*) AS BIGINT) AS clicks, CAST(count(host) AS BIGINT) AS referred_clicks,
+       count(host) / count(*) AS share
+FROM hosts GROUP BY ALL"""
+
+DISTINCT_IPS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT day, category_id, CAST(count(DISTINCT ip) AS BIGINT) AS distinct_ips FROM kept GROUP BY ALL"""
+
+NEW_IPS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES},
+ipd AS (SELECT DISTINCT ip, day FROM kept),
+first AS (SELECT ip, min(day) AS first_day FROM ipd GROUP BY ip)
+SELECT day, CAST(count(*) FILTER (WHERE day = first_day) AS BIGINT) AS new_ips,
+       CAST(count(*) FILTER (WHERE day <> first_day) AS BIGINT) AS returning_ips
+FROM ipd JOIN first USING (ip) GROUP BY day"""
+
+HEAVY_IPS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES},
+per_ip AS (SELECT day, ip, CAST(count(*) AS BIGINT) AS clicks FROM kept GROUP BY ALL),
+per_day AS (SELECT day, sum(clicks) AS total FROM per_ip GROUP BY day)
+SELECT day, ip, clicks, clicks / total AS share FROM per_ip JOIN per_day USING (day) WHERE clicks * 100 >= total"""
+
+IP_SESSIONS_SQL = f"""WITH {_CLICK_PARSE_CTES},
+ordered AS (SELECT ip, event_time, category_id,
+                   lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS prev FROM kept),
+marked AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                        OVER (PARTITION BY ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM ordered)
+SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, CAST(count(*) AS BIGINT) AS clicks,
+       CAST(count(DISTINCT category_id) AS BIGINT) AS categories
+FROM marked GROUP BY ip, sid"""
