@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicklens.operators import tokens
+from clicklens.operators import sketches, tokens
 from clicklens.sources.tables import read_table
 
 
@@ -27,6 +28,22 @@ def token_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.token_counts(_tokens(spark, tables_dir, "file_name"), "file_name")
 
 
+def approx_token_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens making at least 0.1% of all occurrences, found with bounded memory."""
+    hitters = sketches.heavy_hitters(_tokens(spark, tables_dir), "token", min_fraction=0.001, error_fraction=0.0001)
+    return hitters.select("token", F.col("est").alias("est_count"))
+
+
+def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct tokens per file and (file_name null) overall.
+
+    Repeated lines cannot add a distinct token, so no line de-duplication is
+    needed; the sketches merge map-side before the shuffle.
+    """
+    toks = tokens.tokenize(read_table(spark, tables_dir, "token_lines"), "file_name")
+    return toks.rollup("file_name").agg(F.approx_count_distinct("token", 0.01).cast("long").alias("est_distinct"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over ``token_lines``.
 # ---------------------------------------------------------------------------
