@@ -36,6 +36,8 @@ _KEY_TYPES = {
     "category_id": T.IntegerType(),
     "counter": T.StringType(),
     "arrival_day": T.StringType(),
+    "ip": T.StringType(),
+    "token": T.StringType(),
 }
 
 # Spread one batch over a few files so that no single batch, however large,
@@ -82,16 +84,17 @@ def lookup_totals(wanted: DataFrame, totals: DataFrame, keys: list[str], measure
     )
 
 
-def sum_by_key(increments: DataFrame, keys: list[str], measure: str = "total") -> DataFrame:
+def sum_by_key(increments: DataFrame, keys: list[str], measure: str = "total", amount_type: str = "long") -> DataFrame:
     """Total of ``amount`` per key."""
-    return increments.groupBy(*keys).agg(F.sum("amount").cast("long").alias(measure))
+    return increments.groupBy(*keys).agg(F.sum("amount").cast(amount_type).alias(measure))
 
 
 class CounterTable:
     """A restart-safe keyed counter table stored as batch increments plus a rolled-up base."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], measure: str):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], measure: str, amount_type: str = "long"):
         self.spark = spark
+        self.amount_type = amount_type
         self.path = path
         self.keys = list(keys)
         self.measure = measure
@@ -128,8 +131,9 @@ class CounterTable:
 
     # -- schema -------------------------------------------------------------
     def _schema(self) -> T.StructType:
+        amount = T.DoubleType() if self.amount_type == "double" else T.LongType()
         return T.StructType([T.StructField(k, _KEY_TYPES.get(k, T.StringType())) for k in self.keys]
-                            + [T.StructField("amount", T.LongType())])
+                            + [T.StructField("amount", amount)])
 
     def _empty(self, *extra: T.StructField) -> DataFrame:
         return self.spark.createDataFrame([], T.StructType(list(extra) + list(self._schema().fields)))
@@ -140,7 +144,7 @@ class CounterTable:
         amount = self.measure if self.measure in counts.columns else "amount"
         rows = counts.select(
             F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("long").alias("batch_id"),
-            *self.keys, F.col(amount).cast("long").alias("amount"),
+            *self.keys, F.col(amount).cast(self.amount_type).alias("amount"),
         )
         self.write_batches(rows)
 
@@ -151,7 +155,7 @@ class CounterTable:
         ``rows`` and leaves every other batch alone.
         """
         (
-            rows.select("writer_id", "batch_id", *self.keys, F.col("amount").cast("long"))
+            rows.select("writer_id", "batch_id", *self.keys, F.col("amount").cast(self.amount_type))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("writer_id", "batch_id")
@@ -192,7 +196,7 @@ class CounterTable:
         parts = self._pending(self.increments(), covered).select(*self.keys, "amount")
         if base is not None:
             parts = base.select(*self.keys, "amount").unionByName(parts)
-        return sum_by_key(parts, self.keys, self.measure)
+        return sum_by_key(parts, self.keys, self.measure, self.amount_type)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Join many key lookups with the totals at once; absent keys and null parts give 0."""
@@ -219,9 +223,9 @@ class CounterTable:
         parts = self._pending(increments, covered).select(*self.keys, "amount")
         if base is not None:
             parts = base.select(*self.keys, "amount").unionByName(parts)
-        totals = sum_by_key(parts, self.keys, "amount")
+        totals = sum_by_key(parts, self.keys, "amount", self.amount_type)
         if replace is not None:
-            fresh = replace.select(*self.keys, F.col(self.measure).cast("long").alias("amount"))
+            fresh = replace.select(*self.keys, F.col(self.measure).cast(self.amount_type).alias("amount"))
             days = fresh.select(replace_on).distinct()
             totals = totals.join(days, replace_on, "left_anti").unionByName(fresh)
         versions = self._committed_versions()
