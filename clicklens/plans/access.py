@@ -116,3 +116,8 @@ TRAFFIC_ANOMALY_IP_DAYS_SQL = f"""WITH {_ACCESS_PARSE_CTES},
 daily AS (SELECT ip, day, sum(bytes) AS total_bytes FROM timed GROUP BY ip, day),
 med AS (SELECT ip, median(total_bytes) AS median_bytes FROM daily GROUP BY ip HAVING count(*) >= 7)
 SELECT ip, day, total_bytes, median_bytes FROM daily JOIN med USING (ip) WHERE total_bytes > 10 * median_bytes"""
+
+ACCESS_LANDING_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+SELECT file_name, line_no, ip, CASE WHEN epoch IS NOT NULL THEN strftime(to_timestamp(epoch), '%Y%m%d') END AS day,
+       status, bytes
+FROM ok"""

@@ -237,3 +237,14 @@ marked AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL
 SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, CAST(count(*) AS BIGINT) AS clicks,
        CAST(count(DISTINCT category_id) AS BIGINT) AS categories
 FROM marked GROUP BY ip, sid"""
+
+CLICK_COUNTERS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT 'category' AS counter, day, CAST(NULL AS VARCHAR) AS host, category_id, CAST(count(*) AS BIGINT) AS total
+FROM kept GROUP BY day, category_id
+UNION ALL
+SELECT 'referrer', day, host, category_id, CAST(count(*) AS BIGINT) FROM hosts WHERE host IS NOT NULL GROUP BY ALL"""
+
+LATE_CLICKS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+SELECT day, strftime(msg_time, '%Y%m%d') AS arrival_day, CAST(count(*) AS BIGINT) AS clicks FROM kept GROUP BY ALL"""
+
+MESSAGE_DEDUP_SQL = "SELECT DISTINCT msg_offset, msg_partition, msg_time, msg_key, value FROM click_messages"

@@ -218,6 +218,45 @@ class HeavyHitterIps:
         )
 
 
+class BatchCounts:
+    """Hands each micro-batch's own kept-click counts per (day, category_id) to a sink, tagged with the batch."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.path = os.path.join(out_dir, "batch_counts")
+
+    def write(self, parsed: DataFrame, messages: DataFrame, batch_id: int) -> None:
+        _write_batch(counts.category_clicks(parsed), self.path, batch_id)
+
+    def table(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).select("batch_id", "day", "category_id", "click_count")
+
+
+def windowed_category_clicks(clean_clicks: DataFrame, out_path: str, checkpoint: str, window: str = "1 hour",
+                             watermark: str = "2 hours", available_now: bool = False):
+    """Event-time window counts of kept clicks per category, emitted once the watermark closes a window.
+
+    ``clean_clicks`` is a stream of the typed click table (for example the
+    table written by :class:`CleanClicks`, read as a file stream).  Clicks
+    later than the watermark allows are left out of these window counts;
+    the daily counters above never discard late clicks.
+    """
+    counted = (
+        clean_clicks.where(F.col("category_id") != 0)
+        .withWatermark("event_time", watermark)
+        .groupBy(F.window("event_time", window), "category_id")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                "category_id", "click_count")
+    )
+    writer = (
+        counted.writeStream.outputMode("append").format("parquet")
+        .option("path", out_path).option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
+    return writer.start()
+
+
 def run_click_stream(
     messages: DataFrame,
     outputs: Sequence[object],
