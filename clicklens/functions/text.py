@@ -33,11 +33,14 @@ def java_split(text: Column | str, delimiter: str) -> Column:
         raise ValueError("java_split takes a one-character delimiter")
     c = _col(text)
     quoted = r"\Q" + delimiter + r"\E"
-    stripped = F.regexp_replace(c, quoted + r"+\z", "")
+    # A single character that is not a regex metacharacter takes the JVM's
+    # split fast path (no pattern compiled per row).
+    plain = delimiter if delimiter not in ".$|()[{^?*+\\" else quoted
+    stripped = F.rtrim(c, F.lit(delimiter))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+        .otherwise(F.split(stripped, plain, -1))
     )
 
 

@@ -84,7 +84,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return spread_small_input(reader.parquet(table_path(tables_dir, name)))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A large table arrives as many files and row groups, so its scan already
+    has far more partitions than cores and is returned unchanged.  A small
+    table stored as one file and row group scans as a single task; the
+    parsing that follows is CPU-heavy, so such an input is spread round-robin
+    over the cores first.  The check reads only the planned partition count.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

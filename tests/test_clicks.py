@@ -112,5 +112,6 @@ def test_click_plan_splits_once_and_has_no_python(spark, data_dir):
     df = counts.referrer_clicks(clicks.parsed_clicks(read_table(spark, f"{data_dir}/sf0.001", "click_messages")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("split(") and plan.count("\\Q\t\\E, -1)") == 1
-    assert plan.count("Exchange") == 2
+    assert plan.count("\t, -1)") == 1
+    # One shuffle removes redelivered lines, one aggregates; a single-file input may add a round-robin spread.
+    assert plan.count("Exchange hashpartitioning") == 2
