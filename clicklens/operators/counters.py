@@ -40,12 +40,14 @@ _KEY_TYPES = {
     "token": T.StringType(),
 }
 
-# Spread one batch over a few files so that no single batch, however large,
-# is written by one task.
-_BATCH_SPREAD = 4
+# How many tasks (and files) one batch is spread over when many batches are
+# loaded at once.  A batch is what one writer commits in one go, so one task
+# per batch is the default; bulk loaders with very large batches raise it.
+FILES_PER_BATCH = 1
 
 
-def effective_increments(increments: DataFrame, keys: list[str] = COUNTER_KEY, for_write: bool = False) -> DataFrame:
+def effective_increments(increments: DataFrame, keys: list[str] = COUNTER_KEY, for_write: bool = False,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One amount per (writer_id, batch_id, key): retried copies count once.
 
     When copies of a key within a batch disagree, the one written last
@@ -56,7 +58,7 @@ def effective_increments(increments: DataFrame, keys: list[str] = COUNTER_KEY, f
     latest = F.max_by("amount", F.struct(F.col("written_at"), F.col("amount")))
     if not for_write:
         return increments.groupBy("writer_id", "batch_id", *keys).agg(latest.alias("amount"))
-    spread = F.pmod(F.hash(*keys), F.lit(_BATCH_SPREAD)).alias("_spread")
+    spread = F.pmod(F.hash(*keys), F.lit(int(files_per_batch))).alias("_spread")
     return (
         increments.select("writer_id", "batch_id", *keys, "amount", "written_at", spread)
         # The aggregate below reuses this partitioning, so each batch's rows
@@ -253,9 +255,10 @@ def referrer_table(spark: SparkSession, store_dir: str) -> CounterTable:
     return CounterTable(spark, os.path.join(store_dir, "category_search_clickcount"), REFERRER_KEYS, "search_click_count")
 
 
-def load_increments(spark: SparkSession, store_dir: str, increments: DataFrame) -> tuple[CounterTable, CounterTable]:
+def load_increments(spark: SparkSession, store_dir: str, increments: DataFrame,
+                    files_per_batch: int = FILES_PER_BATCH) -> tuple[CounterTable, CounterTable]:
     """Apply landed increment rows (both counters) to the two counter tables of a store."""
-    effective = effective_increments(increments, for_write=True).persist()
+    effective = effective_increments(increments, for_write=True, files_per_batch=files_per_batch).persist()
     try:
         cat = category_table(spark, store_dir)
         ref = referrer_table(spark, store_dir)
