@@ -58,12 +58,14 @@ def cell_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """
     store = store_dir or new_work_dir(spark, "cell-store")
     _catalog(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(store, "catalog"))
-    tables = spark.read.parquet(os.path.join(store, "catalog"))
+    tables = spark.read.schema("table_name STRING, family STRING").parquet(os.path.join(store, "catalog"))
     writes = cells.distinct_writes(read_table(spark, tables_dir, "cell_writes"))
     valid, rejected = cells.split_writes(writes, tables)
     valid.write.mode("append").partitionBy("table_name").parquet(os.path.join(store, "cells"))
     rejected.write.mode("append").parquet(os.path.join(store, "rejects"))
-    stored = spark.read.parquet(os.path.join(store, "cells"))
+    stored = spark.read.schema(
+        "seq BIGINT, row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING, table_name STRING"
+    ).parquet(os.path.join(store, "cells"))
     return cells.current_cells(stored).select(*cells.CELL_KEY, "ts", "seq", "value")
 
 

@@ -19,6 +19,9 @@ from clicklens.sources.tables import read_table
 
 UPFLOW_COLUMN_TYPES = "ip VARCHAR(64), sum DOUBLE PRECISION"
 
+# Landed access table; ``day`` is the partition column and stays text.
+LANDED_ACCESS_SCHEMA = "file_name STRING, line_no BIGINT, ip STRING, status STRING, bytes DOUBLE, day STRING"
+
 
 def traffic_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, jdbc_url: str | None = None,
                 table: str = "upflow", properties: dict[str, str] | None = None) -> DataFrame:
@@ -91,12 +94,14 @@ def access_landing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     rows = access.accepted(parsed, "ip", "day", "status", "bytes")
     rejects = access.rejected(parsed)
     if _exists(spark, landed_path):
-        seen = spark.read.parquet(landed_path).select("file_name").distinct()
+        seen = spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(landed_path).select("file_name").distinct()
         rows = rows.join(seen, "file_name", "left_anti")
         rejects = rejects.join(seen, "file_name", "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(landed_path)
     rejects.write.mode("append").parquet(os.path.join(out, "access_rejects"))
-    return spark.read.parquet(landed_path).select("file_name", "line_no", "ip", "day", "status", "bytes")
+    return spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(landed_path).select(
+        "file_name", "line_no", "ip", "day", "status", "bytes"
+    )
 
 
 def click_backfill_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
