@@ -248,3 +248,13 @@ LATE_CLICKS_SQL = f"""WITH {_CLICK_PARSE_CTES}
 SELECT day, strftime(msg_time, '%Y%m%d') AS arrival_day, CAST(count(*) AS BIGINT) AS clicks FROM kept GROUP BY ALL"""
 
 MESSAGE_DEDUP_SQL = "SELECT DISTINCT msg_offset, msg_partition, msg_time, msg_key, value FROM click_messages"
+
+COUNTER_RECONCILE_SQL = f"""WITH {_CLICK_PARSE_CTES},
+eff AS (SELECT writer_id, batch_id, counter, day, host, category_id, arg_max(amount, (written_at, amount)) AS amount
+        FROM counter_increments WHERE starts_with(writer_id, 'clickstream-') GROUP BY ALL),
+stored AS (SELECT day, category_id, CAST(sum(amount) AS BIGINT) AS stored FROM eff WHERE counter = 'category' GROUP BY ALL),
+recount AS (SELECT day, category_id, CAST(count(*) AS BIGINT) AS recount FROM kept GROUP BY ALL)
+SELECT coalesce(s.day, r.day) AS day, coalesce(s.category_id, r.category_id) AS category_id,
+       coalesce(s.stored, 0) AS stored, coalesce(r.recount, 0) AS recount
+FROM stored s FULL JOIN recount r ON s.day = r.day AND s.category_id = r.category_id
+WHERE coalesce(s.stored, 0) <> coalesce(r.recount, 0)"""

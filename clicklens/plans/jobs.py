@@ -58,10 +58,11 @@ def token_frequency_job(spark: SparkSession, tables_dir: str, output_path: str |
     The write fails if ``output_path`` exists.  The sort is a range
     partitioning, so the part files in name order hold the lines in order.
     """
-    path = output_path or os.path.join(new_work_dir(spark, "token-frequency"), "frequencies")
+    work = new_work_dir(spark, "token-frequency")
+    path = output_path or os.path.join(work, "frequencies")
     lines = tokens.distinct_lines(read_table(spark, tables_dir, "token_lines"))
     counted = tokens.token_counts(tokens.tokenize(lines))
-    staged = os.path.join(path + "_counts")
+    staged = os.path.join(work, "counts")
     counted.write.mode("errorifexists").parquet(staged)
     result = spark.read.parquet(staged)
     sinks.write_text_lines(tokens.frequency_lines(result), path)

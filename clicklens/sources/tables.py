@@ -96,8 +96,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     parsing that follows is CPU-heavy, so such an input is spread round-robin
     over the cores first.  The check reads only the planned partition count.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        planned = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if planned >= cores:
         return df
     return df.repartition(cores)
 
