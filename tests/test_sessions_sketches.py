@@ -64,3 +64,29 @@ def test_misra_gries_bounds_hold_when_pruning(spark):
             assert tok not in result
     for tok, est in result.items():
         assert exact[tok] <= est <= exact[tok] + 0.005 * n
+
+
+def test_bytes_quantiles_meet_the_rank_rule(spark):
+    import math
+
+    from clicklens.operators import access
+
+    rnd = random.Random(3)
+    lines = []
+    for i in range(4000):
+        status = "200" if i % 3 else "404"
+        size = int(rnd.lognormvariate(8, 2)) if i % 50 else 7  # many equal small values
+        lines.append(("f.log", i, f'1.1.1.1 - - [01/Mar/2026:00:00:00 +0000] "GET /x HTTP/1.1" {status} {size} "-" "-"'))
+    df = spark.createDataFrame(lines, "file_name string, line_no long, value string")
+    got = access.bytes_quantiles(access.parse_access_lines(df)).collect()
+    by_status = {}
+    for _, _, v in lines:
+        parts = v.split(" ")
+        by_status.setdefault(parts[8], []).append(float(parts[9]))
+    for r in got:
+        values = sorted(by_status[r["status"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, est in [(0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])]:
+            ranks = [i + 1 for i, x in enumerate(values) if x == est]
+            assert any(abs(rank - math.ceil(q * n)) <= 0.01 * n for rank in ranks)
