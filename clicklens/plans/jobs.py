@@ -32,10 +32,13 @@ def traffic_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     Totals are always written to ``out_dir/traffic_by_ip`` and returned from there.
     """
     out = out_dir or new_work_dir(spark, "traffic-job")
-    parsed = access.parse_access_lines(read_table(spark, tables_dir, "access_lines"))
-    access.rejected(parsed).write.mode("overwrite").parquet(os.path.join(out, "access_rejects"))
-    access.traffic_by_ip(parsed).write.mode("overwrite").parquet(os.path.join(out, "traffic_by_ip"))
-    totals = spark.read.parquet(os.path.join(out, "traffic_by_ip"))
+    parsed = _parse_once(access.parse_access_lines(read_table(spark, tables_dir, "access_lines")))
+    try:
+        access.rejected(parsed).write.mode("overwrite").parquet(os.path.join(out, "access_rejects"))
+        access.traffic_by_ip(parsed).write.mode("overwrite").parquet(os.path.join(out, "traffic_by_ip"))
+    finally:
+        parsed.unpersist()
+    totals = spark.read.schema("ip STRING, sum DOUBLE").parquet(os.path.join(out, "traffic_by_ip"))
     if jdbc_url:
         sinks.jdbc_append(totals, jdbc_url, table, properties, UPFLOW_COLUMN_TYPES)
     return totals
@@ -91,15 +94,18 @@ def access_landing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = out_dir or new_work_dir(spark, "access-landing")
     landed_path = os.path.join(out, "access")
-    parsed = access.parse_access_lines(read_table(spark, tables_dir, "access_lines"))
-    rows = access.accepted(parsed, "ip", "day", "status", "bytes")
-    rejects = access.rejected(parsed)
-    if _exists(spark, landed_path):
-        seen = spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(landed_path).select("file_name").distinct()
-        rows = rows.join(seen, "file_name", "left_anti")
-        rejects = rejects.join(seen, "file_name", "left_anti")
-    rows.write.mode("append").partitionBy("day").parquet(landed_path)
-    rejects.write.mode("append").parquet(os.path.join(out, "access_rejects"))
+    parsed = _parse_once(access.parse_access_lines(read_table(spark, tables_dir, "access_lines")))
+    try:
+        rows = access.accepted(parsed, "ip", "day", "status", "bytes")
+        rejects = access.rejected(parsed)
+        if _exists(spark, landed_path):
+            seen = spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(landed_path).select("file_name").distinct()
+            rows = rows.join(seen, "file_name", "left_anti")
+            rejects = rejects.join(seen, "file_name", "left_anti")
+        rows.write.mode("append").partitionBy("day").parquet(landed_path)
+        rejects.write.mode("append").parquet(os.path.join(out, "access_rejects"))
+    finally:
+        parsed.unpersist()
     return spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(landed_path).select(
         "file_name", "line_no", "ip", "day", "status", "bytes"
     )
@@ -113,11 +119,14 @@ def click_backfill_job(spark: SparkSession, tables_dir: str, store_dir: str | No
     nothing.
     """
     store = store_dir or new_work_dir(spark, "counter-store")
-    parsed = clicks.parsed_clicks(read_table(spark, tables_dir, "click_messages"))
+    parsed = _parse_once(clicks.parsed_clicks(read_table(spark, tables_dir, "click_messages")))
     work = new_work_dir(spark, "click-backfill")
-    clicks.click_rejects(parsed).write.mode("overwrite").parquet(os.path.join(work, "click_rejects"))
-    counts.category_clicks(parsed).write.mode("overwrite").parquet(os.path.join(work, "category"))
-    counts.referrer_clicks(parsed).write.mode("overwrite").parquet(os.path.join(work, "referrer"))
+    try:
+        clicks.click_rejects(parsed).write.mode("overwrite").parquet(os.path.join(work, "click_rejects"))
+        counts.category_clicks(parsed).write.mode("overwrite").parquet(os.path.join(work, "category"))
+        counts.referrer_clicks(parsed).write.mode("overwrite").parquet(os.path.join(work, "referrer"))
+    finally:
+        parsed.unpersist()
     category = spark.read.parquet(os.path.join(work, "category"))
     referrer = spark.read.parquet(os.path.join(work, "referrer"))
     counters.category_table(spark, store).rollup(replace=category)
@@ -125,6 +134,19 @@ def click_backfill_job(spark: SparkSession, tables_dir: str, store_dir: str | No
     return counters.union_totals(category, referrer)
 
 
+def _parse_once(parsed: DataFrame) -> DataFrame:
+    """Keep a parsed table for the several outputs a job writes from it.
+
+    The raw line text is kept only for rejected lines (the quarantine needs
+    it); accepted lines keep their parsed columns.  The cache spills to disk
+    when it does not fit in memory, so the input is read and parsed once.
+    """
+    from pyspark import StorageLevel
+
+    narrowed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return narrowed.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

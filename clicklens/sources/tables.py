@@ -62,6 +62,15 @@ TABLE_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
 
+# Columns that identify a row (copies of a row share them); used to spread a
+# small input by hash, which is deterministic under task retries.
+ROW_KEYS = {
+    "click_messages": ["msg_partition", "msg_offset"],
+    "access_lines": ["file_name", "line_no"],
+    "token_lines": ["file_name", "line_no"],
+    "cell_writes": ["seq"],
+}
+
 SCHEMAS = {
     "click_messages": CLICK_MESSAGES,
     "access_lines": TEXT_LINES,
@@ -84,17 +93,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return spread_small_input(reader.parquet(table_path(tables_dir, name)))
+    return spread_small_input(reader.parquet(table_path(tables_dir, name)), ROW_KEYS.get(name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 
     A large table arrives as many files and row groups, so its scan already
     has far more partitions than cores and is returned unchanged.  A small
     table stored as one file and row group scans as a single task; the
     parsing that follows is CPU-heavy, so such an input is spread round-robin
-    over the cores first.  The check reads only the planned partition count.
+    over the cores first: by hash of ``keys`` when given (deterministic, and
+    copies of a row land together), else round-robin.  The check reads only
+    the planned partition count.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -103,7 +114,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
         return df
     if planned >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
