@@ -22,19 +22,23 @@ def bucket_events(events: DataFrame, key: str, time_col: str, gap_seconds: int,
     """Aggregate events into gap-wide buckets: (``key, _b, _min, _max, _n``) and, with
     ``distinct_col``, the distinct (``key, _b, value``) rows.
 
-    Bucket tables of separate inputs (for example micro-batches) can be
-    unioned and passed to :func:`sessions_from_buckets` together.
+    Events are read once: they are aggregated per (key, bucket, value) and
+    both outputs derive from that small table.  Bucket tables of separate
+    inputs (for example micro-batches) can be unioned and passed to
+    :func:`sessions_from_buckets` together.
     """
     gap = int(gap_seconds) * 1_000_000
     micros = F.unix_micros(F.col(time_col))
-    timed = events.select(key, micros.alias("_t"), *([distinct_col] if distinct_col else [])).where(
-        F.col("_t").isNotNull()
-    )
+    extra = [distinct_col] if distinct_col else []
+    timed = events.select(key, micros.alias("_t"), *extra).where(F.col("_t").isNotNull())
     timed = timed.withColumn("_b", F.floor(F.col("_t") / F.lit(gap)))
-    buckets = timed.groupBy(key, "_b").agg(
+    fine = timed.groupBy(key, "_b", *extra).agg(
         F.min("_t").alias("_min"), F.max("_t").alias("_max"), F.count(F.lit(1)).alias("_n")
     )
-    values = timed.select(key, "_b", distinct_col).distinct() if distinct_col else None
+    buckets = fine.groupBy(key, "_b").agg(
+        F.min("_min").alias("_min"), F.max("_max").alias("_max"), F.sum("_n").alias("_n")
+    )
+    values = fine.select(key, "_b", distinct_col) if distinct_col else None
     return buckets, values
 
 
