@@ -14,7 +14,7 @@ report needs, after parsing, so the shuffle never carries the raw line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import access_request_epoch, epoch_day, epoch_hour_start, finite_decimal, java_split
@@ -107,14 +107,10 @@ def top_ips(totals: DataFrame, k: int) -> DataFrame:
     ``orderBy().limit()`` plans as a distributed top-k: each task keeps only
     its best ``k`` rows, so no task ever holds more than ``k`` per partition.
     """
-    top = totals.orderBy(F.col("sum").desc(), F.col("ip").asc()).limit(k)
-    return _rank_small(top, [F.col("sum").desc(), F.col("ip").asc()]).select("rank", "ip", "sum")
-
-
-def _rank_small(top: DataFrame, order: list) -> DataFrame:
-    from pyspark.sql import Window
-
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    order = [F.col("sum").desc(), F.col("ip").asc()]
+    top = totals.orderBy(*order).limit(k)
+    # The window runs over the k rows left after the limit.
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select("rank", "ip", "sum")
 
 
 def bytes_quantiles(parsed: DataFrame, accuracy: int = 20000) -> DataFrame:
