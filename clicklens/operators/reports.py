@@ -10,7 +10,7 @@ cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.operators.clicks import LINE_KEY, dedupe_lines, kept_clicks, referrer_host, referred_clicks
@@ -126,3 +126,31 @@ def ip_sessions(parsed: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return sessionize(kept, "ip", "event_time", gap_seconds, "category_id").select(
         "ip", "session_start", "session_end", F.col("events").alias("clicks"), F.col("distinct").alias("categories")
     )
+
+
+# Query-string parameters that carry the visitor's search words in search-engine referrers.
+SEARCH_PARAMETERS = ["q", "qu", "wd", "query", "keyword"]
+
+
+def search_term(referrer: Column) -> Column:
+    """The first search-word parameter of a referrer URL, percent-decoded; null when absent or empty.
+
+    ``+`` decodes to a space; text that is not valid percent-encoding is kept as written.
+    """
+    pattern = r"[?&](?:" + "|".join(SEARCH_PARAMETERS) + r")=([^&#]*)"
+    raw = F.regexp_extract(referrer, pattern, 1)
+    term = F.coalesce(F.try_url_decode(raw), raw)
+    return F.when(term != "", term)
+
+
+def search_terms_daily(parsed: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` search terms that brought the most kept, referred clicks each day (ties by term)."""
+    referred = referred_clicks(parsed, "day", "referrer").withColumn("term", search_term(F.col("referrer")))
+    per_term = (
+        referred.where(F.col("term").isNotNull())
+        .groupBy("day", "term")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    return _rank_within(per_term, "day", [F.col("clicks").desc(), F.col("term").asc()], k).select(
+        "day", "rank", "term", "clicks"
+    )

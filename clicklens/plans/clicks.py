@@ -110,6 +110,11 @@ def ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ip_sessions(_parsed(spark, tables_dir))
 
 
+def search_terms_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten search terms in referrers that brought the most kept clicks each day."""
+    return reports.search_terms_daily(_parsed(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landed ``click_messages`` table.  It
 # restates the click rules with list functions instead of Spark expressions,

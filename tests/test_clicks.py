@@ -115,3 +115,26 @@ def test_click_plan_splits_once_and_has_no_python(spark, data_dir):
     assert plan.count("\t, -1)") == 1
     # One shuffle removes redelivered lines, one aggregates; a single-file input may add a round-robin spread.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_search_terms_daily_matches_brute_force(spark):
+    import urllib.parse
+
+    from clicklens.operators import reports
+
+    refs = ["https://www.sogou.com/web?qu=%E7%8C%8E%E5%9C%BA", "https://s.example/s?wd=a+b&x=1", "https://s.example/s?x=1&q=a%20b",
+            "https://s.example/s?wd=", "https://s.example/s?q=%zz", "-", "https://s.example/p?query=Z", "http://m.example/v?keyword=z"]
+    values = [_line("2020-04-01 10:00:00", "www/2", r, "200") for r in refs for _ in range(2)]
+    got = rows(reports.search_terms_daily(clicks.parsed_clicks(_message(spark, values))), "term", "clicks", "rank")
+    counts_by_term = {}
+    for r in refs:
+        parsed = urllib.parse.urlsplit(r)
+        for key, raw in [p.split("=", 1) for p in parsed.query.split("&") if "=" in p]:
+            if key in ("q", "qu", "wd", "query", "keyword"):
+                term = raw if "%zz" in raw else urllib.parse.unquote_plus(raw)
+                if term:
+                    counts_by_term[term] = counts_by_term.get(term, 0) + 2
+                break
+    expected = sorted(counts_by_term.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert sorted((t, c) for t, c, _ in got) == sorted(expected)
+    assert [t for t, _, _ in sorted(got, key=lambda x: x[2])] == [t for t, _ in expected]
