@@ -113,8 +113,9 @@ def test_click_plan_splits_once_and_has_no_python(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("\t, -1)") == 1
-    # One shuffle removes redelivered lines, one aggregates; a single-file input may add a round-robin spread.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # One shuffle removes redelivered lines and one aggregates; spreading a single-file input adds
+    # a requested repartition, which is not a shuffle the query itself needs.
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
 
 
 def test_search_terms_daily_matches_brute_force(spark):
