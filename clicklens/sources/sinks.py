@@ -51,7 +51,7 @@ def merge_statement(url: str, table: str, staging: str, key: str, columns: list[
     if url.startswith("jdbc:mysql:") or url.startswith("jdbc:mariadb:"):
         updates = ", ".join(f"{c} = VALUES({c})" for c in columns if c != key)
         return f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} ON DUPLICATE KEY UPDATE {updates}"
-    sets = ", ".join(f"t.{c} = s.{c}" for c in columns if c != key)
+    sets = ", ".join(f"{c} = s.{c}" for c in columns if c != key)
     vals = ", ".join(f"s.{c}" for c in columns)
     return (
         f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
