@@ -51,23 +51,19 @@ def effective_increments(increments: DataFrame, keys: list[str] = COUNTER_KEY, f
     """One amount per (writer_id, batch_id, key): retried copies count once.
 
     When copies of a key within a batch disagree, the one written last
-    (greatest ``written_at``) wins.  Null key parts compare equal.  With
-    ``for_write`` the rows are clustered by batch (spread over a few tasks per
-    batch) so that writing them per batch partition makes few files.
+    (greatest ``written_at``) wins.  Null key parts compare equal.  The
+    aggregate combines copies inside each task before the shuffle, so even a
+    batch retried many times never sends its copies to one task.  With
+    ``for_write`` the de-duplicated rows are then clustered by batch (each
+    batch over ``files_per_batch`` tasks) so that writing them per batch
+    partition makes few files.
     """
     latest = F.max_by("amount", F.struct(F.col("written_at"), F.col("amount")))
+    effective = increments.groupBy("writer_id", "batch_id", *keys).agg(latest.alias("amount"))
     if not for_write:
-        return increments.groupBy("writer_id", "batch_id", *keys).agg(latest.alias("amount"))
-    spread = F.pmod(F.hash(*keys), F.lit(int(files_per_batch))).alias("_spread")
-    return (
-        increments.select("writer_id", "batch_id", *keys, "amount", "written_at", spread)
-        # The aggregate below reuses this partitioning, so each batch's rows
-        # leave the shuffle already grouped for the partitioned writer.
-        .repartition("writer_id", "batch_id", "_spread")
-        .groupBy("writer_id", "batch_id", "_spread", *keys)
-        .agg(latest.alias("amount"))
-        .drop("_spread")
-    )
+        return effective
+    spread = F.pmod(F.hash(*keys), F.lit(int(files_per_batch)))
+    return effective.repartition("writer_id", "batch_id", spread)
 
 
 def counter_totals(increments: DataFrame) -> DataFrame:

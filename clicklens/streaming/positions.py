@@ -65,4 +65,4 @@ class PositionLog:
         previous = self.marks_before(batch_id)
         if previous is not None:
             marks = marks.unionByName(previous).groupBy(*self.sources).agg(F.max("_mark").alias("_mark"))
-        marks.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+        marks.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
