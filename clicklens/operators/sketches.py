@@ -26,6 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.session import checkpoint_root
+
 # The per-task summary code is shipped to Python workers by value, so they do
 # not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,6 +82,7 @@ def heavy_hitters(items: DataFrame, column: str, min_fraction: float, error_frac
     k = counters_for(error_fraction)
     # The summed summaries are small (at most k rows per task) and are read
     # twice, so they are checkpointed to the shared checkpoint folder once.
+    checkpoint_root(items.sparkSession)
     summed = misra_gries(items, column, k).checkpoint(eager=True)
     total = summed.where(F.col("is_total")).agg(F.sum("est")).first()[0] or 0
     slack = total // (k + 1)

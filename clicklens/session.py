@@ -9,6 +9,7 @@ one.  Local runs and tests set it explicitly before calling the jobs.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +41,23 @@ def local_session(cores: int = 8, app: str = "clicklens", checkpoint_dir: str |
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared work folder from ``spark.checkpoint.dir`` (session conf or context)."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared work folder from ``spark.checkpoint.dir`` (session conf or context).
+
+    On a cluster the setting is required.  A local-mode session (one
+    machine, as in tests and development) without it gets a fresh folder of
+    its own, recorded in the session so later jobs reuse it.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a shared folder before running jobs that keep state"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_KEY} is not set; point it at a shared folder before running jobs that keep state"
+            )
+        root = tempfile.mkdtemp(prefix="clicklens-work-")
+        spark.conf.set(CHECKPOINT_KEY, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
