@@ -140,7 +140,9 @@ class CounterTable:
     def write_batch(self, counts: DataFrame, writer_id: str, batch_id: int) -> None:
         """Record one batch of increments (``keys + measure`` or ``keys + amount``); a replay replaces it."""
         amount = self.measure if self.measure in counts.columns else "amount"
-        rows = counts.select(
+        # One batch is small; cap its files at the core count (micro-batches
+        # run without adaptive partition coalescing).
+        rows = counts.coalesce(self.spark.sparkContext.defaultParallelism).select(
             F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("long").alias("batch_id"),
             *self.keys, F.col(amount).cast(self.amount_type).alias("amount"),
         )

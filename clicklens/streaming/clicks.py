@@ -45,10 +45,12 @@ def click_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
     for k, v in options.items():
         reader = reader.option(k, v)
+    # Broker time as UTC wall-clock (TIMESTAMP_NTZ), whatever the session time zone.
+    zone = spark.conf.get("spark.sql.session.timeZone")
     return reader.load().select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
-        F.col("timestamp").cast("timestamp_ntz").alias("msg_time"),
+        F.from_utc_timestamp(F.col("timestamp"), zone).cast("timestamp_ntz").alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
     )
@@ -64,8 +66,11 @@ def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    # Micro-batches run without adaptive partition coalescing; cap the number
+    # of files one batch writes at the cluster's core count.
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id", *partition_by)
