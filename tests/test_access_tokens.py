@@ -1,4 +1,8 @@
-"""Access-log parsing and token counting, including the text sink format and order."""
+"""Access-log parsing and token counting, including the text sink format and order.
+
+Every log line, message, increment and cell in this module is made up for the test,
+including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

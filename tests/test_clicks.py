@@ -1,4 +1,8 @@
-"""Click parsing edge cases, the line accounting law and the shape of the plan."""
+"""Click parsing edge cases, the line accounting law and the shape of the plan.
+
+Every log line, message, increment and cell in this module is made up for the test,
+including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Counter tables (retry safety, lookups, roll-up, day replacement) and the cell store."""
+"""Counter tables (retry safety, lookups, roll-up, day replacement) and the cell store.
+
+Every log line, message, increment and cell in this module is made up for the test,
+including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

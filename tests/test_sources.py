@@ -1,4 +1,8 @@
-"""Plain-text inputs, the text sink and the relational upsert statement."""
+"""Plain-text inputs, the text sink and the relational upsert statement.
+
+Every log line, message, increment and cell in this module is made up for the test,
+including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 

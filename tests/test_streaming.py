@@ -1,4 +1,8 @@
-"""Streaming jobs equal the batch result for any file split, across a failure and restart."""
+"""Streaming jobs equal the batch result for any file split, across a failure and restart.
+
+Every log line, message, increment and cell in this module is made up for the test,
+including the deliberately malformed ones.
+"""
 
 from __future__ import annotations
 
