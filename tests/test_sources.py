@@ -51,3 +51,34 @@ def test_upsert_statement_per_dialect():
     assert standard == ("MERGE INTO upflow t USING upflow_staging s ON t.ip = s.ip "
                         "WHEN MATCHED THEN UPDATE SET sum = s.sum "
                         "WHEN NOT MATCHED THEN INSERT (ip, sum) VALUES (s.ip, s.sum)")
+
+
+def test_command_line_token_frequency(spark, tmp_path):
+    from clicklens import cli
+
+    _write(str(tmp_path / "in" / "t.txt"), ["x,y,x", "y,,"])
+    out = str(tmp_path / "out")
+    cli.main(["token-frequency", str(tmp_path / "in"), out])
+    written = []
+    for name in sorted(os.listdir(out)):
+        if name.startswith("part-"):
+            with open(os.path.join(out, name), encoding="utf-8") as fh:
+                written.extend(fh.read().splitlines())
+    assert written == ["(x,2)", "(y,2)"]
+
+
+def test_command_line_click_stream_over_landed_files(spark, tmp_path):
+    from clicklens import cli
+    from clicklens.operators import counters
+    from pyspark.sql import functions as F
+
+    line = "\t".join(["10.0.0.1", "2020-04-01 10:00:00", '"GET www/4 HTTP/1.0"', "https://a.example/x/y", "200"])
+    msgs = spark.createDataFrame([(0, 0, None, line), (1, 0, None, line + "," + line)],
+                                 "msg_offset long, msg_partition int, msg_key string, value string")
+    msgs = msgs.withColumn("msg_time", F.lit("2020-04-01 10:00:00").cast("timestamp_ntz"))
+    msgs.write.parquet(str(tmp_path / "landing"))
+    store = str(tmp_path / "store")
+    cli.main(["click-stream", "--landing", str(tmp_path / "landing"), "--store", store, "--work",
+              str(tmp_path / "work"), "--available-now"])
+    assert rows(counters.category_table(spark, store).totals()) == [("20200401", 4, 3)]
+    assert rows(counters.referrer_table(spark, store).totals()) == [("20200401", "a.example", 4, 3)]
