@@ -25,7 +25,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,28 +147,53 @@ class LateClicks:
 
 
 class SessionBuckets:
-    """Keeps per-IP, per-gap time buckets of kept clicks; sessions are derived from all buckets.
-
-    Late clicks simply add to (or create) their bucket, so a late click can
-    join, extend or merge sessions without anything being discarded.
+    """Per-IP session state and a sessions table kept up to date batch by batch.
+
+    State is the per-IP, gap-wide time buckets of kept clicks, stored per
+    batch and per IP shard (a hash of the IP).  After each batch the sessions
+    of every shard the batch touched are recomputed from that shard's state
+    and replace the shard's partition of the sessions table, so the table is
+    a keyed table updated in place, one shard at a time.  Late clicks simply
+    add to (or create) their bucket, so a late click can join, extend or
+    merge sessions without anything being discarded.
     """
 
+    SHARDS = 16
+
     def __init__(self, spark: SparkSession, out_dir: str, gap_seconds: int = 1800):
         self.spark = spark
         self.gap_seconds = gap_seconds
         self.buckets_path = os.path.join(out_dir, "session_buckets")
         self.values_path = os.path.join(out_dir, "session_values")
+        self.sessions_path = os.path.join(out_dir, "sessions")
+
+    def _shard(self) -> Column:
+        return F.pmod(F.hash("ip"), F.lit(self.SHARDS)).alias("shard")
 
     def write(self, parsed: DataFrame, messages: DataFrame, batch_id: int) -> None:
         kept = C.kept_clicks(parsed, "ip", "event_time", "category_id")
         buckets, values = bucket_events(kept, "ip", "event_time", self.gap_seconds, "category_id")
-        _write_batch(buckets, self.buckets_path, batch_id)
-        _write_batch(values, self.values_path, batch_id)
+        buckets = buckets.withColumn("shard", self._shard()).persist()
+        try:
+            _write_batch(buckets, self.buckets_path, batch_id, ("shard",))
+            _write_batch(values.withColumn("shard", self._shard()), self.values_path, batch_id, ("shard",))
+            # At most SHARDS small integers.
+            touched = [r[0] for r in buckets.select("shard").distinct().collect()]
+        finally:
+            buckets.unpersist()
+        if not touched:
+            return
+        state = self.spark.read.parquet(self.buckets_path).where(F.col("shard").isin(touched)).drop("batch_id", "shard")
+        seen = self.spark.read.parquet(self.values_path).where(F.col("shard").isin(touched)).drop("batch_id", "shard")
+        sessions = sessions_from_buckets(state, seen, "ip", self.gap_seconds, "category_id")
+        (
+            sessions.withColumn("shard", self._shard())
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard")
+            .parquet(self.sessions_path)
+        )
 
     def sessions(self) -> DataFrame:
-        buckets = self.spark.read.parquet(self.buckets_path).drop("batch_id")
-        values = self.spark.read.parquet(self.values_path).drop("batch_id")
-        return sessions_from_buckets(buckets, values, "ip", self.gap_seconds, "category_id").select(
+        return self.spark.read.parquet(self.sessions_path).select(
             "ip", "session_start", "session_end", F.col("events").alias("clicks"), F.col("distinct").alias("categories")
         )
 
