@@ -77,3 +77,15 @@ def test_top_tokens_rank_ties_by_code_point(spark):
     lines = _lines(spark, ["b,a,B,é,é", "é"], "t.txt")
     top = tokens.top_tokens(tokens.token_counts(tokens.tokenize(lines)), 3)
     assert rows(top) == [(1, "é", 2), (2, "B", 1), (3, "a", 1)]
+
+
+def test_traffic_and_token_plans_shuffle_twice_without_python(spark, data_dir):
+    from clicklens.plans import access as access_plans
+    from clicklens.plans import tokens as token_plans
+
+    for df in (access_plans.traffic_by_ip(spark, f"{data_dir}/sf0.001"), token_plans.token_counts(spark, f"{data_dir}/sf0.001")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan
+        # At most one shuffle removes repeated rows (none when the input was already spread by its
+        # row key) and one aggregates.
+        assert 1 <= plan.count("ENSURE_REQUIREMENTS") <= 2

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clicklens.functions import access_request_epoch, click_event_time, finite_decimal, java_split, strict_int
@@ -76,3 +78,22 @@ def test_access_time_converts_offsets_to_utc(spark):
     assert got[0] == int(datetime.datetime(2026, 3, 13, 10, 24, 52, tzinfo=utc).timestamp())
     assert got[1] == int(datetime.datetime(2026, 3, 14, 9, 39, 40, tzinfo=utc).timestamp())
     assert got[2:] == [None, None, None]
+
+
+def _reference_split(text: str, delimiter: str) -> list[str]:
+    """Split with trailing empty pieces dropped and an empty string kept as one piece."""
+    if text == "":
+        return [""]
+    pieces = text.split(delimiter)
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=[",", " ", "\t", "a", "b", "é", "\r"], max_size=12), min_size=1, max_size=60))
+def test_java_split_matches_reference_on_random_text(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(java_split(F.col("v"), ",")).collect()]
+    assert got == [_reference_split(t, ",") for t in texts]
