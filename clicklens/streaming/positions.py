@@ -42,12 +42,26 @@ class PositionLog:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def _committed(self, batch_id: int) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"batch_id={batch_id}", "_SUCCESS"))
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def marks_before(self, batch_id: int) -> DataFrame | None:
-        """High-water marks as of the end of the latest batch before ``batch_id``."""
-        earlier = [v for v in self._versions() if v < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"batch_id={earlier[-1]}"))
+        """High-water marks as of the end of the latest batch before ``batch_id``.
+
+        Micro-batch ids are consecutive, so the previous batch is checked
+        first with one file-system call; the folder is listed only when it
+        is missing (the first batch of a stream).
+        """
+        if batch_id > 0 and self._committed(batch_id - 1):
+            latest = batch_id - 1
+        else:
+            earlier = [v for v in self._versions() if v < batch_id]
+            if not earlier:
+                return None
+            latest = earlier[-1]
+        return self.spark.read.parquet(os.path.join(self.path, f"batch_id={latest}"))
 
     def fresh(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Records of this batch above their source's high-water mark, copies within the batch removed."""
