@@ -96,31 +96,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread_small_input(reader.parquet(table_path(tables_dir, name)), ROW_KEYS.get(name))
 
 
-def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    A large table arrives as many files and row groups, so its scan already
-    has far more partitions than cores and is returned unchanged.  A small
-    table stored as one file and row group scans as a single task; the
-    parsing that follows is CPU-heavy, so such an input is spread round-robin
-    over the cores first: by hash of ``keys`` when given (deterministic, and
-    copies of a row land together), else round-robin.  The check reads only
-    the planned partition count.
+# Inputs up to this size may be reshuffled to use every core; larger inputs
+# already arrive as many files and row groups and are never reshuffled.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread_small_input(df: DataFrame, keys: list[str] | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Give a small scan at least as many partitions as the cluster has cores.
+
+    Spark already splits large files into at least as many partitions as
+    there are cores, but a Parquet file is split only at row-group borders,
+    so a small table written as one row group scans as a single task.  The
+    parsing that follows is CPU-heavy, so such an input (at most
+    ``max_bytes`` on disk) is spread over the cores first: by hash of
+    ``keys`` when given (deterministic, and copies of a row land together),
+    else round-robin.  Larger inputs are returned unchanged, so a big table
+    is never reshuffled just for parallelism.  The check reads only planner
+    statistics and the planned partition count.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if size > max_bytes:
+            return df
         planned = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+    except Exception:  # sessions without JVM access (Spark Connect) keep the scan as it is
         return df
     if planned >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
-
-
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Scan text files one row per line: ``file_name``, ``value``.
-
-    Plain text carries no line numbers; every physical line is its own row, so
-    no de-duplication is needed downstream.
-    """
-    return spark.read.text(path).selectExpr("_metadata.file_path AS file_name", "value")

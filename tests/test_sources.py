@@ -82,3 +82,14 @@ def test_command_line_click_stream_over_landed_files(spark, tmp_path):
               str(tmp_path / "work"), "--available-now"])
     assert rows(counters.category_table(spark, store).totals()) == [("20200401", 4, 3)]
     assert rows(counters.referrer_table(spark, store).totals()) == [("20200401", "a.example", 4, 3)]
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark, tmp_path):
+    from clicklens.sources.tables import spread_small_input
+
+    path = str(tmp_path / "one")
+    spark.range(1000).selectExpr("id", "cast(id % 7 as int) AS k").coalesce(1).write.parquet(path)
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_small_input(df, ["k"]).rdd.getNumPartitions() == cores
+    assert spread_small_input(df, ["k"], max_bytes=10).rdd.getNumPartitions() == df.rdd.getNumPartitions()
