@@ -57,7 +57,13 @@ def click_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed click-topic Parquet files under ``path`` read as a stream, oldest file first."""
+    """Landed click-topic Parquet files under ``path`` read as a stream, oldest file first.
+
+    Like the topic itself, the landing folder must deliver each partition's
+    offsets in order: a file may repeat earlier offsets (redelivery) but must
+    not hold offsets below ones already delivered for the first time by an
+    earlier file.  Files landed in broker-time order satisfy this.
+    """
     return (
         spark.readStream.schema(CLICK_MESSAGES)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -312,7 +318,7 @@ def run_click_stream(
                     output.write(parsed, fresh, batch_id)
             finally:
                 parsed.unpersist()
-            positions.commit(batch, batch_id)
+            positions.commit(fresh, batch_id)
         finally:
             fresh.unpersist()
 

@@ -75,7 +75,7 @@ def run_line_stream(lines: DataFrame, outputs: Sequence[object], work_dir: str,
         try:
             for output in outputs:
                 output.write(fresh, batch_id)
-            positions.commit(batch, batch_id)
+            positions.commit(fresh, batch_id)
         finally:
             fresh.unpersist()
 

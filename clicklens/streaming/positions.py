@@ -6,6 +6,11 @@ position (offset, line number) is above the highest position already
 processed for its source (topic partition, file).  The state is one row per
 source, not one row per record, so it stays small at any data volume.
 
+Sources must deliver each source's positions in order across micro-batches
+(Kafka does per partition; a landing folder does when its files are added
+in broker-time or line order).  Repeats of earlier positions may arrive at
+any time and are dropped.
+
 The high-water marks are stored once per micro-batch (``batch_id=N``), and
 batch N always reads the marks written by the latest batch before it.  A
 replayed batch after a failure therefore sees exactly the state its first
@@ -74,7 +79,11 @@ class PositionLog:
         return out.distinct()
 
     def commit(self, records: DataFrame, batch_id: int) -> None:
-        """Store the marks after this batch: the highest position per source so far."""
+        """Store the marks after this batch: the highest position per source so far.
+
+        ``records`` may be the whole batch or only its fresh records: records
+        already seen are at or below the previous marks, which are included.
+        """
         marks = records.groupBy(*self.sources).agg(F.max(self.position).alias("_mark"))
         previous = self.marks_before(batch_id)
         if previous is not None:

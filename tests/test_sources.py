@@ -76,7 +76,8 @@ def test_command_line_click_stream_over_landed_files(spark, tmp_path):
     msgs = spark.createDataFrame([(0, 0, None, line), (1, 0, None, line + "," + line)],
                                  "msg_offset long, msg_partition int, msg_key string, value string")
     msgs = msgs.withColumn("msg_time", F.lit("2020-04-01 10:00:00").cast("timestamp_ntz"))
-    msgs.write.parquet(str(tmp_path / "landing"))
+    # One landed file: a landing folder must deliver each partition's offsets in order.
+    msgs.coalesce(1).write.parquet(str(tmp_path / "landing"))
     store = str(tmp_path / "store")
     cli.main(["click-stream", "--landing", str(tmp_path / "landing"), "--store", store, "--work",
               str(tmp_path / "work"), "--available-now"])
