@@ -241,10 +241,9 @@ class HeavyHitterIps:
 
     def heavy_hitters(self, min_fraction: float = 0.01) -> DataFrame:
         """IPs with at least ``min_fraction`` of all kept clicks; ``est_clicks`` over-estimates by < N/(k+1)."""
-        versions = self.log._versions()
-        if not versions:
+        state = self.log.latest()
+        if state is None:
             return self.spark.createDataFrame([], "ip string, est_clicks long")
-        state = self.spark.read.parquet(os.path.join(self.path, f"batch_id={versions[-1]}"))
         total = state.where(F.col("ip").isNull()).agg(F.sum("_mark")).first()[0] or 0
         slack = total // (self.k + 1)
         return (

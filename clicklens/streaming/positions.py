@@ -47,6 +47,13 @@ class PositionLog:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def latest(self) -> DataFrame | None:
+        """The most recently committed marks, or None before the first batch."""
+        versions = self._versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(os.path.join(self.path, f"batch_id={versions[-1]}"))
+
     def _committed(self, batch_id: int) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"batch_id={batch_id}", "_SUCCESS"))
