@@ -135,7 +135,7 @@ def nearest_by_product(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
         mine = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
-        return mine.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).cast("long"))
+        return mine.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
 
     left = dealt(queries, "_group", groups, "_block", blocks)
     right = dealt(candidates, "_block", blocks, "_group", groups)
