@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.llm.joins import join_split
 from clicklens.llm.urls import host_of
 from clicklens.llm.words import slices, text_bytes
 
@@ -136,7 +137,7 @@ def languages_of(texts: DataFrame, key: str) -> DataFrame:
     hosts = found.where("host is not null").groupBy("host").agg(F.min("suffix").alias("suffix"), *counts)
     by_suffix = [F.coalesce(f"s{k}", corpus[k]) for k in languages]
     hosts = smoothed(hosts.join(suffixes, "suffix", "left"), ["host"], "h", by_suffix)
-    placed = found.join(suffixes, "suffix", "left").join(hosts, "host", "left")
+    placed = join_split(join_split(found, suffixes, "suffix", "left"), hosts, "host", "left")
 
     honest = min((overall["agrees"] + 1) / (overall["both"] + 2), MOST_HONEST)
     known = F.col("declared").isin(model.languages)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.llm.joins import join_split
 from clicklens.llm.words import Words, hashes, mixed, slices, words
 
 LEAST_WORDS = 50
@@ -176,13 +177,15 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     doc_id has the passage too, one row per passage.  A document can have both
     kinds; passages of one kind don't overlap.  Documents without text or
     doc_id have no rows, and rows with one doc_id count as one document.  A
-    repeat within one document is not reported.  Common passages are split over
-    tasks by what follows them.
+    repeat within one document is not reported.  At its ends a passage can miss
+    words that it shares only with some of the documents, and a run of one
+    repeated word can be found in part.  Common passages are split over tasks by
+    what follows them.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     keys = texts.mapInArrow(_suffix_keys, "key long, doc_id long, position long")
     repeated = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    wanted = keys.join(repeated.select("key"), "key", "left_semi").groupBy("doc_id")
+    wanted = join_split(keys, repeated.select("key"), "key", "left_semi").groupBy("doc_id")
     wanted = wanted.agg(F.sort_array(F.collect_set("position")).alias("positions"))
     suffixes = texts.join(wanted, "doc_id").mapInArrow(_suffixes, SUFFIX_SCHEMA)
     order = ["suffix", "doc_id", "position"]

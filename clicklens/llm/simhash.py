@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import components
+from clicklens.llm.joins import join_split
 
 SEED = 42
 MOST_BITS = 4
@@ -107,7 +108,7 @@ def fingerprint_links(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFr
     blocks = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     blocks = blocks.select("key", F.ceil(F.col("n") / LIST_ROWS).alias("blocks"))
     own = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    met = postings.join(blocks, "key").select(
+    met = join_split(postings, blocks, "key").select(
         "key", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     )
     lists = met.groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
