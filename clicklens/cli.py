@@ -67,7 +67,8 @@ def click_stream(args: argparse.Namespace) -> None:
         messages = stream_clicks.landed_topic_stream(spark, args.landing)
     outputs = [stream_clicks.ClickCounters(spark, args.store, args.writer_id)]
     query = stream_clicks.run_click_stream(
-        messages, outputs, args.work, os.path.join(args.work, "checkpoint"), available_now=args.available_now
+        messages, outputs, args.work, os.path.join(args.work, "checkpoint"), available_now=args.available_now,
+        store_dir=args.store,
     )
     query.awaitTermination()
 

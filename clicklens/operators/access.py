@@ -38,17 +38,21 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         finite_decimal(F.get("_p", 9)).alias("_bytes"),
         F.get("_p", 8).alias("_status"),
         F.get("_p", 6).alias("_path"),
-        access_request_epoch(F.get("_p", 3), F.get("_p", 4)).alias("_epoch"),
+        F.get("_p", 3).alias("_time"),
+        F.get("_p", 4).alias("_zone"),
     )
     reason = F.when(F.col("_n") < 10, F.lit("fields")).when(F.col("_bytes").isNull(), F.lit("bytes"))
     parsed = F.struct(
         *[F.col(c) for c in LINE_KEY], F.col("line"),
         F.col("_ip").alias("ip"), F.col("_bytes").alias("bytes"), F.col("_status").alias("status"),
-        F.col("_path").alias("path"), F.col("_epoch").alias("epoch"), epoch_day(F.col("_epoch")).alias("day"),
-        reason.alias("reason"),
+        F.col("_path").alias("path"), "_time", "_zone", reason.alias("reason"),
     )
     # Generator barrier: keeps the rejection filters from being pushed into the parse.
-    return step2.select(F.inline(F.array(parsed)))
+    # Times are read above it, so reports that don't use them don't compute them.
+    rows = step2.select(F.inline(F.array(parsed))).withColumn("epoch", access_request_epoch(F.col("_time"), F.col("_zone")))
+    return rows.select(
+        *LINE_KEY, "line", "ip", "bytes", "status", "path", "epoch", epoch_day(F.col("epoch")).alias("day"), "reason"
+    )
 
 
 def accepted(parsed: DataFrame, *columns: str) -> DataFrame:
@@ -64,7 +68,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def traffic_by_ip(parsed: DataFrame) -> DataFrame:
     """Total accepted bytes per client IP as ``sum`` (DOUBLE)."""
-    return accepted(parsed, "ip", "bytes").groupBy("ip").agg(F.sum("bytes").alias("sum"))
+    return bytes_by_ip(accepted(parsed, "ip", "bytes"))
+
+
+def bytes_by_ip(rows: DataFrame) -> DataFrame:
+    """Total bytes per client IP of accepted lines without copies."""
+    return rows.groupBy("ip").agg(F.sum("bytes").alias("sum"))
 
 
 def traffic_by_ip_day(parsed: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ records every batch it applies as one partition ``writer_id=W/batch_id=N`` of
 an increments dataset; writing a batch again replaces that partition, so a
 retried or replayed batch can never count twice.  The total of a key is the
 sum of its increments.  A periodic roll-up folds all committed batches into a
-versioned base table and records, per writer, the last batch it covers;
-totals are then the base plus the batches after it.
+versioned base table and records which batches it covers; totals are then the
+base plus all other batches.
 
 The layout under a table folder::
 
     increments/writer_id=W/batch_id=N/part-*.parquet   keys..., amount
     base/v=000001/totals/                                keys..., amount
-    base/v=000001/covered/                               writer_id, batch_id
+    base/v=000001/covered/                               names of the batches in it
     base/v=000001/_COMMITTED                             written last
 """
 
@@ -177,71 +177,67 @@ class CounterTable:
             return None, None
         vp = self._version_path(versions[-1])
         totals = self.spark.read.schema(self._schema()).parquet(os.path.join(vp, "totals"))
-        covered = self.spark.read.schema("writer_id STRING, covered_batch BIGINT").parquet(os.path.join(vp, "covered"))
+        covered = self.spark.read.schema("batch STRING").parquet(os.path.join(vp, "covered"))
         return totals, covered
 
-    def _pending(self, increments: DataFrame, covered: DataFrame | None) -> DataFrame:
-        if covered is None:
-            return increments
-        # ``covered`` has one row per writer, so this join is small on one side.
-        return (
-            increments.join(covered, "writer_id", "left")
-            .where(F.col("covered_batch").isNull() | (F.col("batch_id") > F.col("covered_batch")))
-            .drop("covered_batch")
-        )
-
-    def totals(self) -> DataFrame:
-        """Current total per key, named after the table's measure."""
+    def _batch_folders(self) -> set[str]:
+        """``writer_id=W/batch_id=N`` of every recorded batch, as the file system names them."""
+        if not self._exists(self.increments_path):
+            return set()
+        fs, p = self._fs(os.path.join(self.increments_path, "writer_id=*", "batch_id=*"))
+        return {"/".join(s.getPath().toString().split("/")[-2:]) for s in fs.globStatus(p)}
+
+    def _read_batches(self, folders: set[str]) -> DataFrame:
+        """Increments of some batches; files of others aren't opened."""
+        if not folders:
+            return self._empty()
+        paths = [os.path.join(self.increments_path, folder) for folder in sorted(folders)]
+        return self.spark.read.schema(self._schema()).parquet(*paths)
+
+    def _parts(self) -> tuple[DataFrame, set[str]]:
+        """The base and the batches that it doesn't cover, and the names of all batches in either."""
         base, covered = self._base()
-        parts = self._pending(self.increments(), covered).select(*self.keys, "amount")
+        names = {row["batch"] for row in covered.collect()} if covered is not None else set()
+        recorded = self._batch_folders()
+        parts = self._read_batches(recorded - names)
         if base is not None:
             parts = base.select(*self.keys, "amount").unionByName(parts)
-        return sum_by_key(parts, self.keys, self.measure, self.amount_type)
+        return parts, recorded | names
+
+    def totals(self) -> DataFrame:
+        """Current total per key, named after the table's measure."""
+        return sum_by_key(self._parts()[0], self.keys, self.measure, self.amount_type)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Join many key lookups with the totals at once; absent keys and null parts give 0."""
         return lookup_totals(wanted, self.totals(), self.keys, self.measure)
 
     # -- compaction -----------------------------------------------------------
-    def rollup(self, replace: DataFrame | None = None, replace_on: str = "day") -> DataFrame:
+    def rollup(self, replace: DataFrame | None = None, replace_on: str = "day", days: DataFrame | None = None) -> DataFrame:
         """Fold every committed batch into a new base version and return its totals.
 
         With ``replace`` (rows ``keys + measure``), totals of the ``replace_on``
-        values present in it are replaced by its rows; others are unchanged.
-        Batches written after the increments were listed are left out of the
-        base and stay pending.  The new version becomes visible only when its
+        values present in it, or in ``days`` if given, are replaced by its rows;
+        others are unchanged.  The base names every batch that it covers, so a
+        batch first written later counts whatever its number, and one written
+        again doesn't.  The new version becomes visible only when its
         ``_COMMITTED`` marker is written, so readers see the old or the new
         base, never half of one.
         """
-        increments = self.increments()
-        base, covered = self._base()
-        newest = increments.groupBy("writer_id").agg(F.max("batch_id").alias("covered_batch"))
-        if covered is not None:
-            newest = (
-                newest.unionByName(covered).groupBy("writer_id").agg(F.max("covered_batch").alias("covered_batch"))
-            )
-        parts = self._pending(increments, covered).select(*self.keys, "amount")
-        if base is not None:
-            parts = base.select(*self.keys, "amount").unionByName(parts)
+        parts, covered = self._parts()
         totals = sum_by_key(parts, self.keys, "amount", self.amount_type)
         if replace is not None:
             fresh = replace.select(*self.keys, F.col(self.measure).cast(self.amount_type).alias("amount"))
-            days = fresh.select(replace_on).distinct()
+            days = fresh.select(replace_on).distinct() if days is None else days
             totals = totals.join(days, replace_on, "left_anti").unionByName(fresh)
         versions = self._committed_versions()
         vp = self._version_path((versions[-1] if versions else 0) + 1)
         totals.write.mode("overwrite").parquet(os.path.join(vp, "totals"))
-        newest.write.mode("overwrite").parquet(os.path.join(vp, "covered"))
+        names = self.spark.createDataFrame([(name,) for name in sorted(covered)], "batch STRING")
+        names.coalesce(1).write.mode("overwrite").parquet(os.path.join(vp, "covered"))
         self._touch(os.path.join(vp, "_COMMITTED"))
         return self.totals()
 
-    def covered_batches(self) -> DataFrame:
-        """Per writer, the highest batch folded into the current base."""
-        _, covered = self._base()
-        if covered is None:
-            return self.spark.createDataFrame([], "writer_id STRING, covered_batch BIGINT")
-        return covered
-
 
 def category_table(spark: SparkSession, store_dir: str) -> CounterTable:
     """Daily clicks per category: ``day, category_id -> click_count``."""

@@ -54,7 +54,8 @@ def cell_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None =
 
     The store holds ``catalog`` (table_name, family), ``cells`` (every valid
     write, partitioned by table) and ``rejects`` (writes not applied, with
-    their reason).  Current values are resolved when the cells are read.
+    their reason, as of the latest run).  Current values are resolved when the
+    cells are read, and only for tables and families that exist.
     """
     store = store_dir or new_work_dir(spark, "cell-store")
     _catalog(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(store, "catalog"))
@@ -62,10 +63,12 @@ def cell_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None =
     writes = cells.distinct_writes(read_table(spark, tables_dir, "cell_writes"))
     valid, rejected = cells.split_writes(writes, tables)
     valid.write.mode("append").partitionBy("table_name").parquet(os.path.join(store, "cells"))
-    rejected.write.mode("append").parquet(os.path.join(store, "rejects"))
+
+    rejected.write.mode("overwrite").parquet(os.path.join(store, "rejects"))
     stored = spark.read.schema(
         "seq BIGINT, row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING, table_name STRING"
     ).parquet(os.path.join(store, "cells"))
+    stored = stored.join(tables, ["table_name", "family"], "left_semi")  # cells of dropped tables stay out
     return cells.current_cells(stored).select(*cells.CELL_KEY, "ts", "seq", "value")
 
 

@@ -8,6 +8,7 @@ wrote (so the returned DataFrame does not re-run the job).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from clicklens.session import new_work_dir
 from clicklens.sources import sinks
 from clicklens.sources.tables import read_table
 
-UPFLOW_COLUMN_TYPES = "ip VARCHAR(64), sum DOUBLE PRECISION"
+UPFLOW_COLUMN_TYPES = "ip VARCHAR(64), sum DOUBLE"  # in Spark's type names
 
 # Landed access table; ``day`` is the partition column and stays text.
-LANDED_ACCESS_SCHEMA = "file_name STRING, line_no BIGINT, ip STRING, status STRING, bytes DOUBLE, day STRING"
+LANDED_ACCESS_SCHEMA = "file_name STRING, line_no BIGINT, ip STRING, status STRING, bytes DOUBLE, landing_id STRING, day STRING"
+LANDED_REJECTS_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, reason STRING, landing_id STRING"
+LANDED_FILES_SCHEMA = "file_name STRING, landing_id STRING, landing BIGINT"
 
 
 def traffic_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, jdbc_url: str | None = None,
@@ -81,34 +84,58 @@ def token_frequency_files(spark: SparkSession, input_path: str, output_path: str
 def traffic_files(spark: SparkSession, input_path: str) -> DataFrame:
     """Per-IP traffic over plain access-log text files (each physical line is its own row)."""
     lines = spark.read.text(input_path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "value"
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
     )
-    return access.traffic_by_ip(access.parse_access_lines(lines))
+    return access.bytes_by_ip(access.parse_access_lines(lines).where(F.col("reason").isNull()))
 
 
 def access_landing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land accepted access lines as a table partitioned by request day; quarantine the rest.
 
-    Files already present in the landed table are skipped, so re-running the
-    job (or re-shipping a file) never duplicates rows.
+    A file landed again replaces its earlier rows and rejects.  Every run
+    appends under a landing number of its own and lists its files last; readers
+    take each file from the latest landing that lists it, so an interrupted run
+    changes nothing.
     """
     out = out_dir or new_work_dir(spark, "access-landing")
-    landed_path = os.path.join(out, "access")
-    parsed = _parse_once(access.parse_access_lines(read_table(spark, tables_dir, "access_lines")))
+    files_path = os.path.join(out, "landed_files")
+    earlier = spark.read.schema(LANDED_FILES_SCHEMA).parquet(files_path) if _exists(spark, files_path) else None
+    number = 1 + ((earlier.agg(F.max("landing")).first()[0] or 0) if earlier is not None else 0)
+    lines = read_table(spark, tables_dir, "access_lines")
+    parsed = _parse_once(access.parse_access_lines(lines))
+    landing = F.lit(uuid.uuid4().hex).alias("landing_id")
     try:
-        rows = access.accepted(parsed, "ip", "day", "status", "bytes")
-        rejects = access.rejected(parsed)
-        if _exists(spark, landed_path):
-            seen = spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(landed_path).select("file_name").distinct()
-            rows = rows.join(seen, "file_name", "left_anti")
-            rejects = rejects.join(seen, "file_name", "left_anti")
-        rows.write.mode("append").partitionBy("day").parquet(landed_path)
-        rejects.write.mode("append").parquet(os.path.join(out, "access_rejects"))
+        rows = access.accepted(parsed, "ip", "day", "status", "bytes").select("*", landing)
+        rows.write.mode("append").partitionBy("day").parquet(os.path.join(out, "access"))
+        access.rejected(parsed).select("*", landing).write.mode("append").parquet(os.path.join(out, "access_rejects"))
     finally:
         parsed.unpersist()
-    return spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(landed_path).select(
-        "file_name", "line_no", "ip", "day", "status", "bytes"
-    )
+    files = lines.select("file_name").distinct().select("file_name", landing, F.lit(number).cast("long").alias("landing"))
+    files.write.mode("append").parquet(files_path)
+    return landed_access(spark, out).select("file_name", "line_no", "ip", "day", "status", "bytes")
+
+
+def _latest_landings(spark: SparkSession, out_dir: str) -> DataFrame:
+    files = spark.read.schema(LANDED_FILES_SCHEMA).parquet(os.path.join(out_dir, "landed_files"))
+    return files.groupBy("file_name").agg(F.max_by("landing_id", F.struct("landing", "landing_id")).alias("landing_id"))
+
+
+def landed_access(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current accepted rows of a folder that :func:`access_landing_job` keeps."""
+    rows = spark.read.schema(LANDED_ACCESS_SCHEMA).parquet(os.path.join(out_dir, "access"))
+    return _of_latest_landing(rows, _latest_landings(spark, out_dir))
+
+
+def landed_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current rejected lines of a folder that :func:`access_landing_job` keeps."""
+    rows = spark.read.schema(LANDED_REJECTS_SCHEMA).parquet(os.path.join(out_dir, "access_rejects"))
+    return _of_latest_landing(rows, _latest_landings(spark, out_dir))
+
+
+def _of_latest_landing(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    latest = latest.toDF("_file", "_landing")
+    same = F.col("file_name").eqNullSafe(F.col("_file")) & (F.col("landing_id") == F.col("_landing"))
+    return rows.join(latest, same, "left_semi").drop("landing_id")
 
 
 def click_backfill_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -129,8 +156,9 @@ def click_backfill_job(spark: SparkSession, tables_dir: str, store_dir: str | No
         parsed.unpersist()
     category = spark.read.parquet(os.path.join(work, "category"))
     referrer = spark.read.parquet(os.path.join(work, "referrer"))
-    counters.category_table(spark, store).rollup(replace=category)
-    counters.referrer_table(spark, store).rollup(replace=referrer)
+    days = category.select("day").union(referrer.select("day")).distinct()
+    counters.category_table(spark, store).rollup(replace=category, days=days)
+    counters.referrer_table(spark, store).rollup(replace=referrer, days=days)
     return counters.union_totals(category, referrer)
 
 

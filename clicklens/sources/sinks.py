@@ -74,7 +74,7 @@ def jdbc_upsert(spark: SparkSession, df: DataFrame, url: str, table: str, key: s
         try:
             _execute_statement(spark, url, props, create_sql)
         except Exception as exc:  # an existing table is fine; anything else is re-raised
-            if "exist" not in str(exc).lower():
+            if "already exists" not in str(exc).lower():
                 raise
     df.write.mode("overwrite").option("truncate", "true").option("batchsize", "10000").jdbc(url, staging, properties=props)
     _execute_statement(spark, url, props, merge_statement(url, table, staging, key, df.columns))

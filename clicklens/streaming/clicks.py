@@ -36,6 +36,7 @@ from clicklens.sources.tables import CLICK_MESSAGES
 from clicklens.streaming.positions import PositionLog
 
 TRIGGER_SECONDS = 5
+FILES_PER_TRIGGER = 1000
 
 
 def click_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
@@ -50,20 +51,19 @@ def click_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load().select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
-        F.from_utc_timestamp(F.col("timestamp"), zone).cast("timestamp_ntz").alias("msg_time"),
+        utc_wall_clock(F.col("timestamp"), zone).alias("msg_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
     )
 
 
-def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed click-topic Parquet files under ``path`` read as a stream, oldest file first.
+def utc_wall_clock(instant: Column, zone: str) -> Column:
+    """A timestamp as UTC wall-clock time without zone, in a session of time zone ``zone``."""
+    return F.to_utc_timestamp(instant, zone).cast("timestamp_ntz")
 
-    Like the topic itself, the landing folder must deliver each partition's
-    offsets in order: a file may repeat earlier offsets (redelivery) but must
-    not hold offsets below ones already delivered for the first time by an
-    earlier file.  Files landed in broker-time order satisfy this.
-    """
+
+def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Landed click-topic Parquet files under ``path`` read as a stream; files may come in any order."""
     return (
         spark.readStream.schema(CLICK_MESSAGES)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -235,7 +235,7 @@ class HeavyHitterIps:
         cut = top[self.k] if len(top) > self.k else 0
         pruned = merged.select("ip", (F.col("est") - F.lit(cut)).alias("_mark")).where(F.col("_mark") > 0)
         total_row = self.spark.createDataFrame([(None, int(prev_total + batch_total))], "ip string, _mark long")
-        pruned.unionByName(total_row).coalesce(1).write.mode("overwrite").parquet(
+        pruned.unionByName(total_row).repartition(1).write.mode("overwrite").parquet(
             os.path.join(self.path, f"batch_id={batch_id}")
         )
 
@@ -299,16 +299,22 @@ def run_click_stream(
     checkpoint: str,
     available_now: bool = False,
     split_commas: bool = True,
+    store_dir: str | None = None,
 ):
     """Start the click stream: de-duplicate, parse once per batch and feed every output.
 
     ``available_now`` processes what is there and stops (backfills, tests);
-    otherwise the query triggers every five seconds until stopped.
+    otherwise the query triggers every five seconds until stopped.  Which
+    messages were counted is kept below ``store_dir``, ``work_dir`` if not
+    given: a later run with a new work folder and checkpoint, but the same
+    store, adds new messages and counts none again.
     """
     spark = messages.sparkSession
-    positions = PositionLog(spark, os.path.join(work_dir, "positions"), ["msg_partition"], "msg_offset")
+    positions = PositionLog(spark, os.path.join(store_dir or work_dir, "positions"), ["msg_partition"], "msg_offset")
+    first_batch = positions.first_batch(work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_id += first_batch
         fresh = positions.fresh(batch, batch_id).persist()
         try:
             parsed = C.parsed_clicks(fresh, split_commas, extra=("msg_time",)).persist()

@@ -2,8 +2,8 @@
 
 New files are picked up by Spark's file stream source, which records the
 files it has processed in the checkpoint and never reads them again.  Lines
-of a file shipped twice are dropped by the per-file high-water mark of line
-numbers (see :mod:`clicklens.streaming.positions`), so a (file_name,
+of a file shipped twice are dropped by the line numbers already seen of it
+(see :mod:`clicklens.streaming.positions`), so a (file_name,
 line_no) counts once even when its copy arrives in a later batch.  Running
 totals live in keyed counter tables whose batches are replaced, never
 added, when Spark replays a batch.
@@ -22,9 +22,10 @@ from clicklens.sources.tables import TEXT_LINES
 from clicklens.streaming.positions import PositionLog
 
 TRIGGER_SECONDS = 5
+FILES_PER_TRIGGER = 1000
 
 
-def landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Landed line tables (``file_name, line_no, value``) under ``path`` read as a stream."""
     return spark.readStream.schema(TEXT_LINES).option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(path)
 
@@ -65,12 +66,17 @@ class TokenTotals:
 
 
 def run_line_stream(lines: DataFrame, outputs: Sequence[object], work_dir: str, checkpoint: str,
-                    available_now: bool = False):
-    """Start a line stream: drop lines already seen, then feed every output once per batch."""
+                    available_now: bool = False, store_dir: str | None = None):
+    """Start a line stream: drop lines already seen, then feed every output once per batch.
+
+    The lines seen are remembered below ``store_dir``, ``work_dir`` if not given.
+    """
     spark = lines.sparkSession
-    positions = PositionLog(spark, os.path.join(work_dir, "positions"), ["file_name"], "line_no")
+    positions = PositionLog(spark, os.path.join(store_dir or work_dir, "positions"), ["file_name"], "line_no")
+    first_batch = positions.first_batch(work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_id += first_batch
         fresh = positions.fresh(batch.select("file_name", "line_no", "value"), batch_id).persist()
         try:
             for output in outputs:

@@ -44,7 +44,24 @@ def test_rollup_covers_committed_batches_and_later_batches_add(spark):
     table.write_batch(one, "w", 1)  # replaying a covered batch changes nothing
     table.write_batch(one, "w", 2)
     assert rows(table.totals()) == [("20200404", 4, 15)]
-    assert rows(table.covered_batches()) == [("w", 1)]
+
+
+def test_batch_first_written_after_a_rollup_counts_whatever_its_number(spark):
+    table = counters.category_table(spark, new_work_dir(spark, "t-late-batch"))
+    one = spark.createDataFrame([("20200404", 4, 5)], "day string, category_id int, click_count long")
+    table.write_batch(one, "w", 1)
+    table.rollup()
+    table.write_batch(one, "w", 0)
+    assert rows(table.totals()) == [("20200404", 4, 10)]
+    assert rows(table.rollup()) == [("20200404", 4, 10)]
+
+
+def test_replacing_days_clears_a_day_without_new_rows(spark):
+    table = counters.category_table(spark, new_work_dir(spark, "t-empty-day"))
+    schema = "day string, category_id int, click_count long"
+    table.write_batch(spark.createDataFrame([("d1", 1, 5), ("d2", 1, 7)], schema), "w", 0)
+    table.rollup(replace=spark.createDataFrame([], schema), days=spark.createDataFrame([("d1",)], "day string"))
+    assert rows(table.totals()) == [("d2", 1, 7)]
 
 
 def test_replacing_days_keeps_other_days(spark):

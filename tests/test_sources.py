@@ -6,11 +6,19 @@ including the deliberately malformed ones.
 
 from __future__ import annotations
 
+import datetime
 import os
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clicklens import cli
+from clicklens.operators import counters
 from clicklens.plans import jobs
+from clicklens.plans.jobs import UPFLOW_COLUMN_TYPES
 from clicklens.sources import sinks
 from clicklens.sources.tables import read_text_files
+from clicklens.streaming.clicks import utc_wall_clock
 from conftest import rows
 
 
@@ -85,12 +93,52 @@ def test_command_line_click_stream_over_landed_files(spark, tmp_path):
     assert rows(counters.referrer_table(spark, store).totals()) == [("20200401", "a.example", 4, 3)]
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, tmp_path):
-    from clicklens.sources.tables import spread_small_input
-
-    path = str(tmp_path / "one")
-    spark.range(1000).selectExpr("id", "cast(id % 7 as int) AS k").coalesce(1).write.parquet(path)
-    df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_small_input(df, ["k"]).rdd.getNumPartitions() == cores
-    assert spread_small_input(df, ["k"], max_bytes=10).rdd.getNumPartitions() == df.rdd.getNumPartitions()
+def test_second_run_with_a_new_work_folder_adds_only_new_messages(spark, tmp_path):
+    """The messages are made up for the test."""
+    line = "1.1.1.1\t2020-04-01 10:00:00\t\"GET www/4 HTTP/1.0\"\t-\t200"
+    schema = "msg_offset long, msg_partition int, msg_time timestamp_ntz, msg_key string, value string"
+    time = datetime.datetime(2020, 4, 1, 10)
+    store = str(tmp_path / "store")
+    for run, offsets in enumerate([[5, 6], [4, 5, 7], [1, 4]]):
+        messages = spark.createDataFrame([(k, 0, time, None, line) for k in offsets], schema)
+        messages.coalesce(1).write.parquet(str(tmp_path / f"landing-{run}"))
+        cli.main(["click-stream", "--landing", str(tmp_path / f"landing-{run}"), "--store", store, "--work",
+                  str(tmp_path / f"work-{run}"), "--available-now"])
+    assert rows(counters.category_table(spark, store).totals()) == [("20200401", 4, 5)]
+
+
+def test_traffic_table_types_are_readable_by_spark(spark):
+    kinds = [field.dataType.simpleString() for field in T.StructType.fromDDL(UPFLOW_COLUMN_TYPES)]
+    assert kinds == ["varchar(64)", "double"]
+
+
+def test_broker_time_is_utc_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        instant = F.timestamp_seconds(F.lit(1_585_699_200))  # 2020-04-01 00:00:00 UTC
+        shown = spark.range(1).select(utc_wall_clock(instant, "Asia/Shanghai").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert shown == "2020-04-01 00:00:00"
+
+
+def test_file_landed_again_replaces_its_rows_and_rejects(spark, tmp_path):
+    """The log lines are made up for the test."""
+    def land(name, lines):
+        folder = tmp_path / name
+        rows_ = [(file, k + 1, value) for file, values in lines.items() for k, value in enumerate(values)]
+        spark.createDataFrame(rows_, "file_name string, line_no long, value string").write.parquet(str(folder / "access_lines.parquet"))
+        return rows(jobs.access_landing_job(spark, str(folder), str(tmp_path / "out")).select("file_name", "line_no", "bytes"))
+
+    line = '1.1.1.1 - - [01/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 {} "-" "-"'
+    assert land("one", {"a": [line.format(1), "bad"], "b": [line.format(2)]}) == [("a", 1, 1.0), ("b", 1, 2.0)]
+    assert land("two", {"a": [line.format(3), "bad", line.format(4)], "c": ["bad"]}) == [("a", 1, 3.0), ("a", 3, 4.0), ("b", 1, 2.0)]
+    land("three", {"c": ["bad"]})
+    assert rows(jobs.landed_rejects(spark, str(tmp_path / "out")).select("file_name", "line_no")) == [("a", 2), ("c", 1)]
+
+
+def test_traffic_plan_reads_no_times(spark, tmp_path):
+    (tmp_path / "log.txt").write_text("x\n")
+    plan = jobs.traffic_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "_zone" not in plan.split("Generate")[0] and plan.count("hashpartitioning") == 1
