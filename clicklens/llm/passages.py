@@ -173,9 +173,10 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     """Find the passages of LEAST_WORDS words or more that also stand in another document.
 
     Takes doc_id and text; returns doc_id, start and end (word positions, the
-    end not included) and `earlier`, which says that a document with a smaller
-    doc_id has the passage too, one row per passage.  A document can have both
-    kinds; passages of one kind don't overlap.  Documents without text or
+    end not included) and `earlier`, one row per passage.  If `earlier` is true,
+    a document with a smaller doc_id has the passage too; the other rows show
+    passages that a later document repeats, whole for the first document that
+    has them.  Passages of one kind don't overlap.  Documents without text or
     doc_id have no rows, and rows with one doc_id count as one document.  A
     repeat within one document is not reported.  At its ends a passage can miss
     words that it shares only with some of the documents, and a run of one

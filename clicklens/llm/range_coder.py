@@ -170,7 +170,7 @@ def decode_block(block: bytes) -> np.ndarray:
                 model.predict()
                 part = wide >> np.uint64(SHARE_BITS)
                 found = np.minimum((code - low) // part, np.uint64((1 << SHARE_BITS) - 1)).astype(np.int64)
-                now = model.find(found)
+                now = np.minimum(model.find(found), limit - 1)  # damaged blocks can lead beyond; their checksum fails
                 now[live:] = 0
                 start, size = model.interval(now)
                 low += start.astype(np.uint64) * part
