@@ -22,14 +22,16 @@ from clicklens.functions import access_request_epoch, epoch_day, epoch_hour_star
 LINE_KEY = ["file_name", "line_no"]
 
 
-def parse_access_lines(lines: DataFrame) -> DataFrame:
+def parse_access_lines(lines: DataFrame, times: bool = True) -> DataFrame:
     """Parse every line; ``reason`` is null for accepted lines.
 
     Output columns: ``file_name, line_no, line, ip, bytes, status, path,
     epoch, day, reason`` where ``epoch`` is the UTC request time in epoch
     seconds (null when pieces 4-5 are not a valid time) and ``day`` its
-    ``yyyyMMdd``.
+    ``yyyyMMdd``.  Reports that use neither pass ``times=False``, which leaves
+    both null and saves most of the parsing.
     """
+    epoch = access_request_epoch(F.get("_p", 3), F.get("_p", 4)) if times else F.lit(None).cast("long")
     step1 = lines.select(*LINE_KEY, F.col("value").alias("line"), java_split(F.col("value"), " ").alias("_p"))
     step2 = step1.select(
         *LINE_KEY, "line",
@@ -38,21 +40,17 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         finite_decimal(F.get("_p", 9)).alias("_bytes"),
         F.get("_p", 8).alias("_status"),
         F.get("_p", 6).alias("_path"),
-        F.get("_p", 3).alias("_time"),
-        F.get("_p", 4).alias("_zone"),
+        epoch.alias("_epoch"),
     )
     reason = F.when(F.col("_n") < 10, F.lit("fields")).when(F.col("_bytes").isNull(), F.lit("bytes"))
     parsed = F.struct(
         *[F.col(c) for c in LINE_KEY], F.col("line"),
         F.col("_ip").alias("ip"), F.col("_bytes").alias("bytes"), F.col("_status").alias("status"),
-        F.col("_path").alias("path"), "_time", "_zone", reason.alias("reason"),
+        F.col("_path").alias("path"), F.col("_epoch").alias("epoch"), epoch_day(F.col("_epoch")).alias("day"),
+        reason.alias("reason"),
     )
     # Generator barrier: keeps the rejection filters from being pushed into the parse.
-    # Times are read above it, so reports that don't use them don't compute them.
-    rows = step2.select(F.inline(F.array(parsed))).withColumn("epoch", access_request_epoch(F.col("_time"), F.col("_zone")))
-    return rows.select(
-        *LINE_KEY, "line", "ip", "bytes", "status", "path", "epoch", epoch_day(F.col("epoch")).alias("day"), "reason"
-    )
+    return step2.select(F.inline(F.array(parsed)))
 
 
 def accepted(parsed: DataFrame, *columns: str) -> DataFrame:

@@ -9,8 +9,8 @@ from clicklens.operators import access
 from clicklens.sources.tables import read_table
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return access.parse_access_lines(read_table(spark, tables_dir, "access_lines"))
+def _parsed(spark: SparkSession, tables_dir: str, times: bool = False) -> DataFrame:
+    return access.parse_access_lines(read_table(spark, tables_dir, "access_lines"), times)
 
 
 def access_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def traffic_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_by_ip_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and bytes per IP and UTC day."""
-    return access.traffic_by_ip_day(_parsed(spark, tables_dir))
+    return access.traffic_by_ip_day(_parsed(spark, tables_dir, times=True))
 
 
 def traffic_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def path_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, bytes and 5xx errors per UTC hour."""
-    return access.hourly_requests(_parsed(spark, tables_dir))
+    return access.hourly_requests(_parsed(spark, tables_dir, times=True))
 
 
 def traffic_top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def approx_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def traffic_anomaly_ip_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which an IP moved over ten times its median daily traffic."""
-    return access.anomaly_days(access.traffic_by_ip_day(_parsed(spark, tables_dir)))
+    return access.anomaly_days(access.traffic_by_ip_day(_parsed(spark, tables_dir, times=True)))
 
 
 # ---------------------------------------------------------------------------

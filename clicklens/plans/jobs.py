@@ -35,7 +35,7 @@ def traffic_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     Totals are always written to ``out_dir/traffic_by_ip`` and returned from there.
     """
     out = out_dir or new_work_dir(spark, "traffic-job")
-    parsed = _parse_once(access.parse_access_lines(read_table(spark, tables_dir, "access_lines")))
+    parsed = _parse_once(access.parse_access_lines(read_table(spark, tables_dir, "access_lines"), times=False))
     try:
         access.rejected(parsed).write.mode("overwrite").parquet(os.path.join(out, "access_rejects"))
         access.traffic_by_ip(parsed).write.mode("overwrite").parquet(os.path.join(out, "traffic_by_ip"))
@@ -86,7 +86,7 @@ def traffic_files(spark: SparkSession, input_path: str) -> DataFrame:
     lines = spark.read.text(input_path).select(
         F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), "value"
     )
-    return access.bytes_by_ip(access.parse_access_lines(lines).where(F.col("reason").isNull()))
+    return access.bytes_by_ip(access.parse_access_lines(lines, times=False).where(F.col("reason").isNull()))
 
 
 def access_landing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

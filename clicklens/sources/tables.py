@@ -87,13 +87,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Session setting: deal every table scan into this many partitions by row key.  Unset, scans stay as Spark splits them.
+SCAN_PARTITIONS = "clicklens.scan.partitions"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a landed Parquet table, with its fixed schema when one is known."""
+    """Read a landed Parquet table, with its fixed schema when one is known.
+
+    Tables that come as one unsplittable file keep one core busy; a session that
+    reads such tables sets SCAN_PARTITIONS, which holds for inputs of any size.
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    table = reader.parquet(table_path(tables_dir, name))
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return table.repartition(int(partitions), *ROW_KEYS.get(name, [])) if partitions else table
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

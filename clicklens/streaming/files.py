@@ -39,7 +39,7 @@ class TrafficTotals:
         self.writer_id = writer_id
 
     def write(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = access.parse_access_lines(lines)
+        parsed = access.parse_access_lines(lines, times=False)
         self.table.write_batch(access.traffic_by_ip(parsed), self.writer_id, batch_id)
         (
             access.rejected(parsed).withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -141,4 +141,4 @@ def test_file_landed_again_replaces_its_rows_and_rejects(spark, tmp_path):
 def test_traffic_plan_reads_no_times(spark, tmp_path):
     (tmp_path / "log.txt").write_text("x\n")
     plan = jobs.traffic_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
-    assert "_zone" not in plan.split("Generate")[0] and plan.count("hashpartitioning") == 1
+    assert "regexp_extract" not in plan and plan.count("hashpartitioning") == 1
