@@ -1,6 +1,7 @@
 """Click parsing edge cases, the line accounting law and the shape of the plan.
 
-Every log line, message, increment and cell in this module is made up for the test,
+Case C1 and the referrer of the search-term test are a published sample click line; all
+other lines, messages, increments and cells in this module are made up for the test,
 including the deliberately malformed ones.
 """
 

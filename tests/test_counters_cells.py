@@ -1,6 +1,7 @@
 """Counter tables (retry safety, lookups, roll-up, day replacement) and the cell store.
 
-Every log line, message, increment and cell in this module is made up for the test,
+The increments of 20171122 and the cell 20271111_88 are published sample values; all other
+lines, messages, increments and cells in this module are made up for the test,
 including the deliberately malformed ones.
 """
 
