@@ -20,7 +20,7 @@ from clicklens.llm.tokens import byte_level_encoder, with_end
 from clicklens.llm.words import slices
 
 ROWS_SCHEMA = "part int, start long, n_ids long, doc_ids array<long>, counts array<long>, blocks array<binary>"
-IDS_SCHEMA = "part int, doc_id long, start long, n_tokens long, ids binary"
+IDS_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int, limit: int) -> None:
@@ -84,21 +84,21 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                part, start, _, doc_ids, counts, blocks = (column[row] for column in batch.columns)
+                start, doc_ids, counts, blocks = (column[row] for column in batch.columns)
                 ids = np.concatenate([decode_block(x.as_py()) for x in blocks]).astype("<u4").tobytes()
                 n = counts.values.to_numpy()
                 ends = np.cumsum(n)
                 own = [ids[4 * a : 4 * b] for a, b in zip((ends - n).tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(n), part.as_py()), pa.int32()),
                         doc_ids.values,
                         pa.array(start.as_py() + ends - n),
                         pa.array(n),
                         pa.array(own, pa.binary()),
                     ],
-                    names=["part", "doc_id", "start", "n_tokens", "ids"],
+                    names=["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    documents = rows.mapInArrow(decoded, IDS_SCHEMA).join(offsets, "part")
-    return documents.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    placed = rows.join(F.broadcast(offsets), "part")
+    placed = placed.select((F.col("start") + F.col("offset")).alias("start"), "doc_ids", "counts", "blocks")
+    return placed.mapInArrow(decoded, IDS_SCHEMA)
