@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clicklens.llm.words import Words, hashes, runs, words
+from clicklens.llm.words import WHITE, Words, hashes, runs, words
 
 #: White space outside ASCII, as UTF-8: U+0085, U+00A0, U+1680, U+2000-200A, U+2028-2029, U+202F, U+205F, U+3000.
 WIDE_SPACE = re.compile(
@@ -96,8 +96,12 @@ class ByteLevelEncoder:
 
     def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Many pieces that begin with white space and end without go through the library as one text."""
-        joined = [k for k, x in enumerate(pieces) if x[:1].isspace() and not x[-1:].isspace() and not WIDE_SPACE.search(x)]
-        alone = sorted(set(range(len(pieces))) - set(joined))
+        whole = b"".join(pieces)
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        white = WHITE[np.frombuffer(whole, np.uint8)]
+        together = white[np.append(0, ends[:-1])] & ~white[ends - 1]
+        together[np.searchsorted(ends, [m.start() for m in WIDE_SPACE.finditer(whole)], "right")] = False
+        joined, alone = np.flatnonzero(together).tolist(), np.flatnonzero(~together).tolist()
         blocks = [joined[k : k + 4096] for k in range(0, len(joined), 4096)] + [[k] for k in alone]
         texts = [b"".join(pieces[k] for k in block).decode() for block in blocks]
         ids, counts = [], np.zeros(len(pieces), np.int64)
