@@ -36,7 +36,9 @@ class PieceTable:
 
     def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where each byte range stands in `starts` and `counts`; new ones are encoded first."""
-        found, first, inverse = np.unique(hashes(data, starts, ends), return_index=True, return_inverse=True)
+        coded = pa.array(hashes(data, starts, ends)).dictionary_encode()  # numbered as they first appear
+        found, inverse = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(inverse), prepend=-1))
         if len(self.keys) + len(found) > MOST_KEPT:
             self.clear()
         at = np.searchsorted(self.keys, found)
@@ -75,8 +77,9 @@ def stretches(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = w.ends
     if wide:
         ends = ends[~np.isin(w.texts, np.fromiter(wide, np.int64))]
-    text_ends = w.offsets[1:][np.diff(w.offsets) > 0]
-    ends = np.union1d(ends, text_ends)
+    cut = np.zeros(len(w.data) + 1, bool)
+    cut[ends] = cut[w.offsets[1:]] = True
+    ends = np.flatnonzero(cut[1:]) + 1
     text = np.searchsorted(w.offsets, ends, "left") - 1
     starts = np.maximum(np.append(0, ends[:-1]), w.offsets[text]) if len(ends) else ends
     return starts, ends, np.searchsorted(text, np.arange(len(w.offsets)))
