@@ -69,7 +69,8 @@ class Model:
         ids = np.where(part < self.parts2, self.guess2, self.guess1)
         other = np.flatnonzero(part >= self.rest_from)
         target = ((part[other] - self.rest_from[other] + 1) * self.below[-1] - 1) // self.rest[other]
-        ids[other] = np.searchsorted(self.below, target, "right") - 1
+        order = np.argsort(target)  # ascending targets are found faster
+        ids[other[order]] = np.searchsorted(self.below, target[order], "right") - 1
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
@@ -127,18 +128,15 @@ def encode_block(ids: np.ndarray, limit: int) -> bytes:
 
 def _renormalise(low: np.ndarray, wide: np.ndarray, shift_out) -> None:
     """Shift settled 16-bit words out until every range is wide enough again."""
-    at = np.arange(len(low))
-    while True:
-        settled = (low[at] ^ (low[at] + wide[at])) < TOP
-        narrow = wide[at] < BOTTOM
-        at, settled = at[settled | narrow], settled[settled | narrow]
-        if not len(at):
-            return
-        cut = at[~settled]
-        wide[cut] = (~low[cut] + np.uint64(1)) & (BOTTOM - np.uint64(1))
+    at = np.flatnonzero(((low ^ (low + wide)) < TOP) | (wide < BOTTOM))
+    while len(at):
+        own_low, own_wide = low[at], wide[at]
+        cut = (own_low ^ (own_low + own_wide)) >= TOP
+        own_wide[cut] = (~own_low[cut] + np.uint64(1)) & (BOTTOM - np.uint64(1))
         shift_out(at)
-        low[at] <<= WORD
-        wide[at] <<= WORD
+        own_low, own_wide = own_low << WORD, own_wide << WORD
+        low[at], wide[at] = own_low, own_wide
+        at = at[((own_low ^ (own_low + own_wide)) < TOP) | (own_wide < BOTTOM)]
 
 
 def decode_block(block: bytes) -> np.ndarray:

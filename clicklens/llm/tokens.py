@@ -108,8 +108,8 @@ class ByteLevelEncoder:
         blocks = [joined[k : k + 4096] for k in range(0, len(joined), 4096)] + [[k] for k in alone]
         texts = [b"".join(pieces[k] for k in block).decode() for block in blocks]
         ids, counts = [], np.zeros(len(pieces), np.int64)
-        for block, found in zip(blocks, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            own = np.array(found.ids, np.uint32)
+        for block, text in zip(blocks, texts):  # one at a time, for a task has one core
+            own = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.searchsorted(np.cumsum(self.widths[own]), np.cumsum([len(pieces[k]) for k in block])) + 1
             counts[block] = np.diff(ends, prepend=0)
             ids.append(own)
