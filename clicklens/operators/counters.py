@@ -15,6 +15,9 @@ The layout under a table folder::
     base/v=000001/totals/                                keys..., amount
     base/v=000001/covered/                               names of the batches in it
     base/v=000001/_COMMITTED                             written last
+
+Tables of one store can be rebased together: the new versions share a number, and
+one marker beside the tables, ``rebased/v=000002``, makes all of them current.
 """
 
 from __future__ import annotations
@@ -98,6 +101,7 @@ class CounterTable:
         self.measure = measure
         self.increments_path = os.path.join(path, "increments")
         self.base_path = os.path.join(path, "base")
+        self.shared_markers = os.path.join(os.path.dirname(path), "rebased")
 
     # -- file-system helpers (driver-side metadata only) -------------------
     def _fs(self, path: str):
@@ -120,7 +124,8 @@ class CounterTable:
         versions = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_COMMITTED")):
+            own = status.getPath().suffix("/_COMMITTED")
+            if name.startswith("v=") and (fs.exists(own) or self._exists(os.path.join(self.shared_markers, name))):
                 versions.append(int(name[2:]))
         return sorted(versions)
 
@@ -224,19 +229,27 @@ class CounterTable:
         ``_COMMITTED`` marker is written, so readers see the old or the new
         base, never half of one.
         """
+        version = self.next_version()
+        self.write_base(version, replace, replace_on, days)
+        self._touch(os.path.join(self._version_path(version), "_COMMITTED"))
+        return self.totals()
+
+    def next_version(self) -> int:
+        """The number after the current base's."""
+        return max(self._committed_versions(), default=0) + 1
+
+    def write_base(self, version: int, replace: DataFrame | None, replace_on: str, days: DataFrame | None) -> None:
+        """Write a base version as :meth:`rollup` describes, not yet visible."""
         parts, covered = self._parts()
         totals = sum_by_key(parts, self.keys, "amount", self.amount_type)
         if replace is not None:
             fresh = replace.select(*self.keys, F.col(self.measure).cast(self.amount_type).alias("amount"))
             days = fresh.select(replace_on).distinct() if days is None else days
             totals = totals.join(days, replace_on, "left_anti").unionByName(fresh)
-        versions = self._committed_versions()
-        vp = self._version_path((versions[-1] if versions else 0) + 1)
+        vp = self._version_path(version)
         totals.write.mode("overwrite").parquet(os.path.join(vp, "totals"))
         names = self.spark.createDataFrame([(name,) for name in sorted(covered)], "batch STRING")
         names.coalesce(1).write.mode("overwrite").parquet(os.path.join(vp, "covered"))
-        self._touch(os.path.join(vp, "_COMMITTED"))
-        return self.totals()
 
 
 def category_table(spark: SparkSession, store_dir: str) -> CounterTable:
@@ -249,6 +262,16 @@ def referrer_table(spark: SparkSession, store_dir: str) -> CounterTable:
     return CounterTable(spark, os.path.join(store_dir, "category_search_clickcount"), REFERRER_KEYS, "search_click_count")
 
 
+def replace_days(spark: SparkSession, store_dir: str, category: DataFrame, referrer: DataFrame) -> None:
+    """Replace the totals of all days in either result, in both counter tables of a store at once."""
+    days = category.select("day").union(referrer.select("day")).distinct()
+    tables = [(category_table(spark, store_dir), category), (referrer_table(spark, store_dir), referrer)]
+    version = max(table.next_version() for table, _ in tables)
+    for table, fresh in tables:
+        table.write_base(version, fresh, "day", days)
+    table._touch(os.path.join(table.shared_markers, f"v={version:06d}"))
+
+
 def load_increments(spark: SparkSession, store_dir: str, increments: DataFrame,
                     files_per_batch: int = FILES_PER_BATCH) -> tuple[CounterTable, CounterTable]:
     """Apply landed increment rows (both counters) to the two counter tables of a store."""

@@ -141,9 +141,9 @@ def _of_latest_landing(rows: DataFrame, latest: DataFrame) -> DataFrame:
 def click_backfill_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Recount both click counters over the whole landed topic and replace those days in the store.
 
-    Both tables are rebased from the same parse of the topic; days absent
-    from the recount keep their stored totals.  Running it twice changes
-    nothing.
+    Both tables are rebased from the same parse of the topic and become current
+    together; days absent from the recount keep their stored totals.  Running it
+    twice changes nothing.
     """
     store = store_dir or new_work_dir(spark, "counter-store")
     parsed = _parse_once(clicks.parsed_clicks(read_table(spark, tables_dir, "click_messages")))
@@ -156,9 +156,7 @@ def click_backfill_job(spark: SparkSession, tables_dir: str, store_dir: str | No
         parsed.unpersist()
     category = spark.read.parquet(os.path.join(work, "category"))
     referrer = spark.read.parquet(os.path.join(work, "referrer"))
-    days = category.select("day").union(referrer.select("day")).distinct()
-    counters.category_table(spark, store).rollup(replace=category, days=days)
-    counters.referrer_table(spark, store).rollup(replace=referrer, days=days)
+    counters.replace_days(spark, store, category, referrer)
     return counters.union_totals(category, referrer)
 
 

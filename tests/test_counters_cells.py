@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from clicklens.operators import cells, counters
@@ -57,6 +58,34 @@ def test_batch_first_written_after_a_rollup_counts_whatever_its_number(spark):
     assert rows(table.rollup()) == [("20200404", 4, 10)]
 
 
+def test_both_counters_change_together_when_days_are_replaced(spark, monkeypatch):
+    store = new_work_dir(spark, "t-together")
+    category = spark.createDataFrame([("d1", 4, 5)], "day string, category_id int, click_count long")
+    referrer = _refs(spark, [("d1", "h", 4, 2)])
+    counters.replace_days(spark, store, category, referrer)
+
+    def totals():
+        tables = counters.category_table(spark, store), counters.referrer_table(spark, store)
+        return [rows(table.totals()) for table in tables]
+
+    assert totals() == [[("d1", 4, 5)], [("d1", "h", 4, 2)]]
+    more = category.withColumn("click_count", F.lit(9).cast("long"))
+    write = counters.CounterTable.write_base
+
+    def fail_on_referrers(table, *args):
+        if "host" in table.keys:
+            raise OSError("lost")
+        write(table, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(counters.CounterTable, "write_base", fail_on_referrers)
+        with pytest.raises(OSError):
+            counters.replace_days(spark, store, more, referrer)
+    assert totals() == [[("d1", 4, 5)], [("d1", "h", 4, 2)]]
+    counters.replace_days(spark, store, more, referrer)
+    assert totals() == [[("d1", 4, 9)], [("d1", "h", 4, 2)]]
+
+
 def test_replacing_days_clears_a_day_without_new_rows(spark):
     table = counters.category_table(spark, new_work_dir(spark, "t-empty-day"))
     schema = "day string, category_id int, click_count long"
