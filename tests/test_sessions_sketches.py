@@ -10,6 +10,9 @@ import pandas as pd
 
 from clicklens.operators import sketches
 from clicklens.operators.sessions import sessionize
+from clicklens.operators.tokens import tokenize
+from clicklens.plans import clicks, tokens
+from clicklens.sources.tables import read_table
 from conftest import rows
 
 BASE = datetime.datetime(2026, 3, 1)
@@ -90,3 +93,18 @@ def test_bytes_quantiles_meet_the_rank_rule(spark):
         for q, est in [(0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])]:
             ranks = [i + 1 for i, x in enumerate(values) if x == est]
             assert any(abs(rank - math.ceil(q * n)) <= 0.01 * n for rank in ranks)
+
+
+def test_estimated_distinct_counts_are_within_five_percent(spark, data_dir):
+    tables_dir = f"{data_dir}/sf0.01"
+    exact = {(r.day, r.category_id): r.distinct_ips for r in clicks.distinct_ips_daily(spark, tables_dir).collect()}
+    found = {(r.day, r.category_id): r.est_ips for r in clicks.approx_distinct_ips_daily(spark, tables_dir).collect()}
+    assert found.keys() == exact.keys() and exact
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+    by_file = tokenize(read_table(spark, tables_dir, "token_lines"), "file_name").select("file_name", "token").distinct()
+    pairs = [tuple(r) for r in by_file.collect()]
+    exact = Counter(name for name, _ in pairs) | {None: len({token for _, token in pairs})}
+    found = {r.file_name: r.est_distinct for r in tokens.approx_distinct_tokens(spark, tables_dir).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
