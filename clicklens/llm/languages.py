@@ -9,27 +9,25 @@ suffix, and suffixes on the whole corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.joins import join_split
 from clicklens.llm.urls import host_of
 from clicklens.llm.words import slices, text_bytes
 
-TRAINING_DOCUMENTS = 5_000  # texts with a declared language that the triples are learnt from, on average at most
-MOST_LANGUAGES = 64
+TRAINING_DOCUMENTS = 5_000  # texts that the triples of each declared language are learnt from, on average at most
 BINS = 1 << 14
 ENOUGH_TRIPLES = 200  # longer texts weigh as much as one of this length
 PRIOR_WEIGHT = 20.0
 UNKNOWN = "und"
 MOST_HONEST = 0.95  # share of right declarations that is believed at most
 LEAST_SURE = 0.5
+JUDGED_ROWS = 1_000  # rows whose scores for all languages are in memory at a time
 
 #: Bytes of a text as letters: A-Z in lower case, other bytes under 128 that aren't letters as one blank.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
@@ -59,14 +57,16 @@ def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train(declared: DataFrame) -> LanguageModel:
     """Learn triples from texts with a declared language: columns text and declared.
 
-    About TRAINING_DOCUMENTS texts are used, picked by a hash of the text, or
-    all if there are fewer, and the MOST_LANGUAGES languages with most texts.
+    Every declared language is learnt, from about TRAINING_DOCUMENTS texts that
+    a hash of the text picks, or from all if it has fewer.  The text with the
+    lowest hash is always among them, so that no language is left without any.
     """
     usable = declared.where("declared is not null and text is not null")
-    share = min(1.0, TRAINING_DOCUMENTS / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    common = sample.groupBy("declared").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "declared").limit(MOST_LANGUAGES)
-    languages = sorted(row["declared"] for row in common.collect())
+    placed = usable.withColumn("place", F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53))
+    sizes = placed.groupBy("declared").agg(F.count("*").alias("n"), F.min("place").alias("least"))
+    bounds = sizes.select("declared", F.greatest("least", TRAINING_DOCUMENTS / F.col("n")).alias("bound")).checkpoint()
+    languages = sorted(row["declared"] for row in bounds.select("declared").collect())
+    sample = placed.join(F.broadcast(bounds), "declared").where("place <= bound")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages) + 1) * BINS, np.int64)
@@ -80,8 +80,8 @@ def train(declared: DataFrame) -> LanguageModel:
 
     seen = sample.select("text", "declared").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
     counts = np.full((len(languages) + 1) * BINS, 0.5)
-    for row in seen.collect():  # at most BINS rows for each language
-        counts[row["bin"]] += row["n"]
+    found = seen.toArrow()  # at most BINS rows for each language
+    counts[found["bin"].to_numpy()] += found["n"].to_numpy()
     frequencies = counts.reshape(-1, BINS)
     return LanguageModel([*languages, UNKNOWN], np.log(frequencies / frequencies.sum(1, keepdims=True)).T.astype(np.float32))
 
@@ -120,36 +120,50 @@ def languages_of(texts: DataFrame, key: str) -> DataFrame:
     """
     model = train(texts.select("text", "declared"))
     found = text_evidence(texts.select(key, "text", "declared", "host", "suffix"), model).checkpoint()
-    languages = range(len(model.languages))
-    counts = [F.count_if(F.col("by_text") == name).alias(f"n{k}") for k, name in enumerate(model.languages)]
+    number = {name: k for k, name in enumerate(model.languages)}
 
-    def smoothed(counted: DataFrame, keys: list[str], name: str, parent: list[Column]) -> DataFrame:
-        """Shares of each language among the counts, drawn towards `parent` where there are few."""
-        total = reduce(add, [F.col(f"n{k}") for k in languages]) + PRIOR_WEIGHT
-        return counted.select(*keys, *[((F.col(f"n{k}") + PRIOR_WEIGHT * parent[k]) / total).alias(f"{name}{k}") for k in languages])
+    def published(place: str) -> DataFrame:
+        """How many texts of each language a host or suffix has, as a list of those that it has."""
+        counted = found.where(F.col(place).isNotNull() & F.col("by_text").isNotNull()).groupBy(place, "by_text").agg(F.count("*").alias("n"))
+        return counted.groupBy(place).agg(F.collect_list(F.struct("by_text", "n")).alias(f"{place}_texts"))
 
     agrees = F.count_if(F.col("declared") == F.col("by_text"))
     both = F.count_if(F.col("declared").isNotNull() & F.col("by_text").isNotNull())
-    overall = found.agg(*counts, agrees.alias("agrees"), both.alias("both")).first()
-    every = sum(overall[f"n{k}"] for k in languages)
-    corpus = [F.lit((overall[f"n{k}"] + 1) / (every + len(model.languages))) for k in languages]
-    suffixes = smoothed(found.where("suffix is not null").groupBy("suffix").agg(*counts), ["suffix"], "s", corpus)
-    hosts = found.where("host is not null").groupBy("host").agg(F.min("suffix").alias("suffix"), *counts)
-    by_suffix = [F.coalesce(f"s{k}", corpus[k]) for k in languages]
-    hosts = smoothed(hosts.join(suffixes, "suffix", "left"), ["host"], "h", by_suffix)
-    placed = join_split(join_split(found, suffixes, "suffix", "left"), hosts, "host", "left")
-
+    overall = found.agg(agrees.alias("agrees"), both.alias("both")).first()
     honest = min((overall["agrees"] + 1) / (overall["both"] + 2), MOST_HONEST)
-    known = F.col("declared").isin(model.languages)
-    scores = []
-    for k, name in enumerate(model.languages):
-        prior = F.log(F.coalesce(f"h{k}", f"s{k}", corpus[k]))
-        said = F.when(F.col("declared") == name, np.log(honest)).when(known, np.log((1 - honest) / len(model.languages)))
-        scores.append((F.col("evidence")[k] + prior + F.coalesce(said, F.lit(0.0))).alias(f"p{k}"))
-    scored = placed.select(key, "by_text", F.array(*scores).alias("scores")).withColumn("best", F.array_max("scores"))
-    total = F.aggregate("scores", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - F.col("best")))
-    named = F.array(*map(F.lit, model.languages))[F.array_position("scores", F.col("best")).cast("int") - 1]
-    judged = scored.select(key, "by_text", named.alias("language"), (1 / total).alias("confidence"))
+    corpus = np.ones(len(number))
+    for row in found.where("by_text is not null").groupBy("by_text").count().collect():  # a row for each language
+        corpus[number[row["by_text"]]] += row["count"]
+    corpus /= corpus.sum()
+
+    def smoothed(texts_of: pa.Array, parent: np.ndarray) -> np.ndarray:
+        """Shares of each language among the counts, drawn towards `parent` where there are few."""
+        counts = np.zeros((len(texts_of), len(number)))
+        listed = texts_of.flatten()
+        row = np.repeat(np.arange(len(texts_of)), texts_of.value_lengths().fill_null(0).to_numpy())
+        counts[row, [number[name] for name in listed.field("by_text").to_pylist()]] = listed.field("n").to_numpy()
+        return (counts + PRIOR_WEIGHT * parent) / (counts.sum(1, keepdims=True) + PRIOR_WEIGHT)
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), JUDGED_ROWS):
+                batch = whole.slice(at, JUDGED_ROWS)
+                scores = batch.column("evidence").flatten().to_numpy().reshape(len(batch), len(number))
+                scores = scores + np.log(smoothed(batch.column("host_texts"), smoothed(batch.column("suffix_texts"), corpus)))
+                said = np.array([number.get(name, -1) for name in batch.column("declared").to_pylist()])
+                known = np.flatnonzero(said >= 0)
+                scores[known] += np.log((1 - honest) / len(number))
+                scores[known, said[known]] += np.log(honest) - np.log((1 - honest) / len(number))
+                best = scores.argmax(1)
+                confidence = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
+                language = pa.array([model.languages[k] for k in best], pa.string())
+                columns = [batch.column(key), batch.column("by_text"), language, pa.array(confidence)]
+                yield pa.RecordBatch.from_arrays(columns, [key, "by_text", "language", "confidence"])
+
+    placed = join_split(join_split(found, published("suffix"), "suffix", "left"), published("host"), "host", "left")
+    placed = placed.select(key, "declared", "by_text", "evidence", "suffix_texts", "host_texts")
+    kind = texts.schema[key].dataType.simpleString()
+    judged = placed.mapInArrow(decide, f"`{key}` {kind}, by_text string, language string, confidence double")
     kept = F.col("by_text").isNotNull() & (F.col("language") != UNKNOWN) & (F.col("confidence") >= LEAST_SURE)
     return judged.select(key, "language", "confidence", kept.alias("kept"))
 

@@ -123,6 +123,18 @@ def test_toxic_and_language_verdicts_on_held_out_texts(spark):
     assert named.where("found = language and kept").count() == 400
 
 
+def test_rare_languages_are_learnt_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(languages, "TRAINING_DOCUMENTS", 20)
+    draw = random.Random(3)
+    names = [a + b for a in "abcdefghij" for b in "klmnopq"]  # made-up languages, each with words of its own
+    own = {name: ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)] for name in names}
+    rows = [(name, " ".join(draw.choices(own[name], k=60))) for name in names for _ in range(600 if name == "ak" else 3)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, declared string, text string")
+    evidence = table.withColumns({"host": F.lit(None).cast("string"), "suffix": F.lit(None).cast("string")})
+    named = languages.languages_of(evidence, "doc_id").join(table, "doc_id")
+    assert named.where("language = declared and kept").count() == len(rows)
+
+
 def test_held_out_rows_are_a_checksum_third(spark):
     found = {r[0]: r[1] for r in spark.range(50).select("id", toxicity.held_out(F.col("id"))).collect()}
     assert found == {k: zlib.crc32(str(k).encode()) % 3 == 1 for k in range(50)}
