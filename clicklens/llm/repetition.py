@@ -95,6 +95,34 @@ def repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
+def report(batch: pa.RecordBatch, least_words: int, least_repeat: int, most_covered: float, most_repeated: int) -> pa.RecordBatch:
+    """The rows of quality_report() for one batch with doc_id and text."""
+    w = words(batch.column("text"))
+    longest = longest_repeats(hashes(w.data, w.starts, w.ends), w.texts)
+    n = np.diff(w.first)
+    characters = ((w.data & 0xC0) != 0x80) & ~WHITE[w.data]  # first bytes of code points
+    triples = per_text(covered(np.where(longest >= 3, 3, 0), 3), w.first)
+    passages = per_text(covered(longest, least_repeat), w.first)
+    most = per_text(longest, w.first, np.maximum)
+    failed = (n < least_words) | (100 * triples > 50 * n)
+    kept = ~failed & (passages <= most_covered * n) & (most <= most_repeated)
+    return pa.RecordBatch.from_arrays(
+        [
+            batch.column("doc_id"),
+            pa.array(n),
+            pa.array(per_text(characters, w.offsets)),
+            pa.array(per_text(SYMBOLS[w.data], w.offsets)),
+            pa.array([repeated_lines(t) for t in batch.column("text").to_pylist()], pa.int64()),
+            pa.array(triples),
+            pa.array(failed),
+            pa.array(passages),
+            pa.array(most),
+            pa.array(kept),
+        ],
+        names=[x.split()[0] for x in REPORT_SCHEMA.split(", ")],
+    )
+
+
 def quality_report(
     documents: DataFrame,
     least_words: int = 50,
@@ -115,29 +143,22 @@ def quality_report(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            w = words(batch.column("text"))
-            longest = longest_repeats(hashes(w.data, w.starts, w.ends), w.texts)
-            n = np.diff(w.first)
-            characters = ((w.data & 0xC0) != 0x80) & ~WHITE[w.data]  # first bytes of code points
-            triples = per_text(covered(np.where(longest >= 3, 3, 0), 3), w.first)
-            passages = per_text(covered(longest, least_repeat), w.first)
-            most = per_text(longest, w.first, np.maximum)
-            failed = (n < least_words) | (100 * triples > 50 * n)
-            kept = ~failed & (passages <= most_covered * n) & (most <= most_repeated)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(n),
-                    pa.array(per_text(characters, w.offsets)),
-                    pa.array(per_text(SYMBOLS[w.data], w.offsets)),
-                    pa.array([repeated_lines(t) for t in batch.column("text").to_pylist()], pa.int64()),
-                    pa.array(triples),
-                    pa.array(failed),
-                    pa.array(passages),
-                    pa.array(most),
-                    pa.array(kept),
-                ],
-                names=[x.split()[0] for x in REPORT_SCHEMA.split(", ")],
-            )
+            yield report(batch, least_words, least_repeat, most_covered, most_repeated)
 
     return documents.select("doc_id", "text").mapInArrow(judge, REPORT_SCHEMA)
+
+
+def good_documents(
+    documents: DataFrame,
+    least_words: int = 50,
+    least_repeat: int = 10,
+    most_covered: float = 0.4,
+    most_repeated: int = 200,
+) -> DataFrame:
+    """The rows that quality_report() keeps, with all their columns; each row is judged by itself, whatever its doc_id."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(report(batch, least_words, least_repeat, most_covered, most_repeated).column("kept"))
+
+    return documents.mapInArrow(judge, documents.schema)

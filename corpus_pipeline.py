@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes what the one before kept and hands on the columns of
-`documents`; the last returns the pieces of the packed sequences.  Results are
+`documents` and a `row_id`, by which rows are told apart even if they repeat or
+have no doc_id; the last returns the pieces of the packed sequences.  Results are
 written as Parquet between stages, so a lost executor costs part of one stage.
 """
 
@@ -15,34 +16,46 @@ from clicklens.llm.queries import END_ID, SEQUENCE_TOKENS, tokenizer_file
 from clicklens.session import checkpoint_root, new_work_dir
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add `row_id`, which no two rows share, in the order of doc_id; rows without doc_id come last."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row_id", F.monotonically_increasing_id())
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The documents with row_id in the place of doc_id, which may be missing or repeated; doc_id is kept as `given_id`."""
+    return docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed("row_id", "doc_id")
+
+
 def with_verdict(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that `verdicts` (doc_id, kept) keeps; those without doc_id can't be judged and go."""
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The documents that `verdicts` (kept, and a row_id as doc_id) keeps."""
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("row_id"))
+    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are long enough and don't repeat themselves."""
-    return with_verdict(docs, repetition.quality_report(docs))
+    """Documents that are long enough and don't repeat themselves, each row with a `row_id` of its own."""
+    return repetition.good_documents(numbered(docs))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that their text shows."""
     checkpoint_root(spark)
-    return with_verdict(docs, languages.languages_of(languages.document_evidence(docs), "doc_id"))
+    return with_verdict(docs, languages.languages_of(languages.document_evidence(by_row(docs)), "doc_id"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
+    """One row of each group of near duplicates: the one with the smallest doc_id, or any of these if several have it."""
     checkpoint_root(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=4, most_bits=4)
+    groups = simhash.near_duplicates(by_row(docs), shingle_words=4, most_bits=4)
     return with_verdict(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
     checkpoint_root(spark)
-    return passages.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cut = passages.without_repeats(by_row(docs)).withColumnRenamed("doc_id", "row_id").withColumnRenamed("given_id", "doc_id")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clicklens.llm import languages, neighbours, packing, passages, repetition, simhash, token_files, toxicity, urls
 from clicklens.llm.queries import tokenizer_file
 from clicklens.session import checkpoint_root, new_work_dir
@@ -135,6 +136,16 @@ def test_rare_languages_are_learnt_however_many_there_are(spark, monkeypatch):
     assert named.where("language = declared and kept").count() == len(rows)
 
 
+def test_pipeline_judges_rows_without_or_with_repeated_doc_id_by_themselves(spark, tmp_path):
+    draw = random.Random(8)
+    text = [" ".join(some_words(draw, 80)) for _ in range(6)]
+    rows = [(1, text[0]), (1, text[0]), (2, text[0]), (None, text[1]), (None, text[2]), (3, text[3]), (3, text[4]), (3, "too short"), (4, text[5])]
+    table = spark.createDataFrame([(*row, "en", "s", len(row[1])) for row in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in pieces) == [0, 0, 1, 3, 3, 4]
+
+
 def test_held_out_rows_are_a_checksum_third(spark):
     found = {r[0]: r[1] for r in spark.range(50).select("id", toxicity.held_out(F.col("id"))).collect()}
     assert found == {k: zlib.crc32(str(k).encode()) % 3 == 1 for k in range(50)}
