@@ -1,10 +1,11 @@
-"""Passages that several documents share, found with a sparse suffix array.
-
-Only suffixes that start at minimisers are kept: words where a run of GRAM words
-has the lowest hash among all runs in a passage of LEAST_WORDS.  Documents that
-share such a passage keep the same suffixes of it.  The suffixes are sorted
-across the cluster; each is compared with its neighbour and with the suffix of
-the earliest document that starts alike, and matches are extended to both sides.
+"""Passages that several documents share, found by the hashes of all runs of LEAST_WORDS words.
+
+A passage is shared if each run of LEAST_WORDS words in it is.  Equal runs have
+equal minimisers, the lowest hash among the runs of GRAM words inside, and
+neighbouring runs mostly have the same one.  Such neighbours form a block.
+Blocks whose minimiser stands in one document only are left out; where all
+blocks of a minimiser are equal, they are shared as a whole; only the others are
+compared run by run.
 """
 
 from __future__ import annotations
@@ -13,160 +14,97 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.joins import join_split
-from clicklens.llm.words import Words, hashes, mixed, slices, words
+from clicklens.llm.words import Words, hashes, mixed, runs, slices, words
 
 LEAST_WORDS = 50
 GRAM = 24
-SPREAD = LEAST_WORDS - GRAM + 1  # runs in a passage; also how far a match reaches to the left of its minimiser
-LAST = np.iinfo(np.uint64).max
-
-SUFFIX_SCHEMA = "suffix binary, doc_id long, position long, before binary"
-MATCH_SCHEMA = f"start long, end long, earlier boolean, {SUFFIX_SCHEMA}"
-MATCH_ARROW = pa.schema(
-    [
-        ("start", pa.int64()),
-        ("end", pa.int64()),
-        ("earlier", pa.bool_()),
-        ("suffix", pa.binary()),
-        ("doc_id", pa.int64()),
-        ("position", pa.int64()),
-        ("before", pa.binary()),
-    ]
-)
-
-
-def _ahead(values: np.ndarray, by: int, fill: int) -> np.ndarray:
-    return np.append(values[by:], np.full(min(by, len(values)), fill, values.dtype))
-
-
-def _over(values: np.ndarray, width: int, fold: np.ufunc, fill: int) -> np.ndarray:
-    """Fold each value with the width - 1 after it."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = fold(values, _ahead(values, step, fill))
-        done += step
-    return values
+SPREAD = LEAST_WORDS - GRAM + 1  # runs of GRAM words in one of LEAST_WORDS
+ROW_SPAN = 1 << 40  # more words than any text has
+
+
+def _ahead(values: np.ndarray, by: int) -> np.ndarray:
+    return np.append(values[by:], np.zeros(min(by, len(values)), values.dtype))
 
 
-def minimisers(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Which words start a kept suffix, and the hash of the GRAM words from there."""
-    if not len(w.starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def word_runs(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of LEAST_WORDS words within one text: their first words, minimisers and hashes."""
     one = hashes(w.data, w.starts, w.ends)
-    eight = one
-    for width in (1, 2, 4):
-        eight = mixed(eight, _ahead(eight, width, 0))
-    gram = mixed(mixed(eight, _ahead(eight, 8, 0)), _ahead(eight, 16, 0))
+    two = mixed(one, _ahead(one, 1))
+    four = mixed(two, _ahead(two, 2))
+    eight = mixed(four, _ahead(four, 4))
+    gram = mixed(mixed(eight, _ahead(eight, 8)), _ahead(eight, 16))
+    whole = mixed(mixed(gram, _ahead(gram, GRAM)), _ahead(two, 2 * GRAM))
+    lowest, done = gram, 1
+    while done < SPREAD:
+        step = min(done, SPREAD - done)
+        lowest = np.minimum(lowest, _ahead(lowest, step))
+        done += step
     left = np.repeat(w.first[1:], np.diff(w.first)) - np.arange(len(one))
-    gram[left < GRAM] = LAST
-    lowest = np.where(left >= LEAST_WORDS, _over(gram, SPREAD, np.minimum, LAST), 0)
-    chosen = _over(lowest[::-1], SPREAD, np.maximum, 0)[::-1] == gram
-    # In a run of one repeated word all hashes are equal; every SPREAD-th place of it is enough.
-    place = np.arange(len(one))
-    run = np.maximum.accumulate(np.where(np.append(True, gram[1:] != gram[:-1]), place, 0))
-    kept = np.flatnonzero(chosen & (left >= GRAM) & ((place - run) % SPREAD == 0))
-    return kept, gram[kept]
+    at = np.flatnonzero(left >= LEAST_WORDS)
+    return at, lowest[at], whole[at]
 
 
-def _suffix_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        w = words(batch.column("text"))
-        at, gram = minimisers(w)
-        text = w.texts[at]
-        columns = [pa.array(gram.view(np.int64)), batch.column("doc_id").take(pa.array(text)), pa.array(at - w.first[text])]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "position"])
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before; the first does."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+    return changed
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around each wanted position as 32-bit hashes: LEAST_WORDS from it on, and SPREAD before it, nearest first."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring runs with one minimiser: this `key`, a hash of all their words, the first run's place and their number."""
     for batch in slices(batches):
         w = words(batch.column("text"))
-        wanted = batch.column("positions")
-        text = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy())
-        position = wanted.flatten().to_numpy()
-        one = np.append((hashes(w.data, w.starts, w.ends) >> np.uint64(32)) | np.uint64(1), np.uint64(0)).astype(">u4")
-        at = (w.first[text] + position)[:, None]
-        after = at + np.arange(LEAST_WORDS)
-        before = at - 1 - np.arange(SPREAD)
-        after = one[np.where(after < w.first[text + 1][:, None], after, -1)]
-        before = one[np.where(before >= w.first[text][:, None], before, -1)]
+        at, lowest, whole = word_runs(w)
+        text = w.texts[at]
+        first = np.flatnonzero(_changes(text, lowest))
+        n = np.diff(np.append(first, len(at)))
+        content = np.add.reduceat(mixed(whole, runs(n).astype(np.uint64)), first) if len(first) else whole
+        text = text[first]
         columns = [
-            pa.array([row.tobytes() for row in after], pa.binary()),
+            pa.array(lowest[first].view(np.int64)),
+            pa.array(content.view(np.int64)),
             batch.column("doc_id").take(pa.array(text)),
-            pa.array(position),
-            pa.array([row.tobytes() for row in before], pa.binary()),
+            pa.array(at[first] - w.first[text]),
+            pa.array(n),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["suffix", "doc_id", "position", "before"])
-
-
-def _hashes_of(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), ">u4").reshape(-1, width)
+        yield pa.RecordBatch.from_arrays(columns, ["key", "content", "doc_id", "position", "n"])
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two contexts share from their beginning; missing words are zero."""
-    same = np.concatenate([(a == b) & (a != 0), np.zeros((len(a), 1), bool)], axis=1)
-    return same.argmin(1)
+def _wanted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs whose minimisers are among the `keys` of their document."""
+    for batch in slices(batches):
+        w = words(batch.column("text"))
+        at, lowest, whole = word_runs(w)
+        text = w.texts[at]
+        new = _changes(text, lowest)
+        keys = batch.column("keys")
+        owner = np.repeat(np.arange(len(batch)), keys.value_lengths().to_numpy())
+        wanted = mixed(keys.flatten().to_numpy().view(np.uint64), owner.astype(np.uint64))
+        some = np.isin(mixed(lowest[new], text[new].astype(np.uint64)), wanted)[np.cumsum(new) - 1]
+        at, text, whole = at[some], text[some], whole[some]
+        columns = [pa.array(whole.view(np.int64)), batch.column("doc_id").take(pa.array(text)), pa.array(at - w.first[text])]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "position"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match sorted suffixes; the first and last of a task also come out whole, to be compared across tasks."""
-    names = ["suffix", "doc_id", "position", "before"]
-    carried: pa.Table | None = None
-    opening: pa.Table | None = None
-    closed = False
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join spans that touch or overlap, given each document's spans in order."""
     for batch in batches:
-        if not len(batch):
-            continue
-        table = pa.Table.from_batches([batch]).select(names)
-        table = pa.concat_tables([carried, table]).combine_chunks() if carried is not None else table
-        suffix, before = _hashes_of(table["suffix"], LEAST_WORDS), _hashes_of(table["before"], SPREAD)
-        doc, position = table["doc_id"].to_numpy(), table["position"].to_numpy()
-        n = len(doc)
-        place = np.arange(n)
-        new = np.append(True, (suffix[1:, :GRAM] != suffix[:-1, :GRAM]).any(1))
-        run = np.cumsum(new)
-        order = np.lexsort((position, doc))
-        rank = np.empty(n, np.int64)
-        rank[order] = place
-        earliest = order[np.minimum.accumulate(rank - run * n) + run * n]  # of the run so far
-        pairs = np.concatenate([np.stack([place[1:], place[:-1]], 1), np.stack([place[1:], earliest[:-1]], 1)])
-        pairs = pairs[(run[pairs[:, 0]] == run[pairs[:, 1]]) & (doc[pairs[:, 0]] != doc[pairs[:, 1]])]
-        right = _common(suffix[pairs[:, 0]], suffix[pairs[:, 1]])
-        left = _common(before[pairs[:, 0]], before[pairs[:, 1]])
-        enough = right + left >= LEAST_WORDS
-        pairs, right, left = pairs[enough], right[enough], left[enough]
-        later = doc[pairs[:, 0]] > doc[pairs[:, 1]]
-        sides = np.concatenate([np.stack([pairs[:, k], left, right, later == (k == 0)], 1) for k in (0, 1)])
-        side, left, right, repeats = np.unique(sides, axis=0).T if len(sides) else np.zeros((4, 0), np.int64)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "start": position[side] - left,
-                "end": position[side] + right,
-                "earlier": repeats.astype(bool),
-                "suffix": pa.nulls(len(side), pa.binary()),
-                "doc_id": doc[side],
-                "position": position[side],
-                "before": pa.nulls(len(side), pa.binary()),
-            },
-            MATCH_ARROW,
-        )
-        if not closed:  # the first suffix and the earliest document of the first run, which may have begun in another task
-            first_run = np.flatnonzero(run == 1)
-            opening = table.take(pa.array([0, earliest[first_run[-1]]]))
-            closed = run[-1] > 1
-        carried = table.take(pa.array(np.unique([earliest[-1], n - 1])))
-        if carried.num_rows == 2 and earliest[-1] > n - 1:
-            carried = carried.take(pa.array([1, 0]))
-    if carried is not None:
-        for row in pa.concat_tables([opening, carried]).to_batches():
-            empty = [pa.nulls(len(row), field.type) for field in list(MATCH_ARROW)[:3]]
-            yield pa.RecordBatch.from_arrays(empty + row.columns, schema=MATCH_ARROW)
+        for name in ("earlier", "later"):
+            spans = batch.column(name)
+            row = np.repeat(np.arange(len(batch)), spans.value_lengths().to_numpy())
+            start, end = (spans.flatten().field(x).to_numpy() + row * ROW_SPAN for x in ("start", "end"))
+            reached = np.maximum.accumulate(end)
+            new = np.ones(len(start) + 1, bool)
+            new[1:-1] = start[1:] > reached[:-1]
+            first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+            if len(start):
+                columns = [batch.column("doc_id").take(pa.array(row[first])), pa.array(start[first] % ROW_SPAN), pa.array(reached[last] % ROW_SPAN)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(first), name == "earlier"))], ["doc_id", "start", "end", "earlier"])
 
 
 def shared_passages(documents: DataFrame) -> DataFrame:
@@ -174,36 +112,26 @@ def shared_passages(documents: DataFrame) -> DataFrame:
 
     Takes doc_id and text; returns doc_id, start and end (word positions, the
     end not included) and `earlier`, one row per passage.  If `earlier` is true,
-    a document with a smaller doc_id has the passage too; the other rows show
-    passages that a later document repeats, whole for the first document that
-    has them.  Passages of one kind don't overlap.  Documents without text or
-    doc_id have no rows, and rows with one doc_id count as one document.  A
-    repeat within one document is not reported.  At its ends a passage can miss
-    words that it shares only with some of the documents, and a run of one
-    repeated word can be found in part.  Common passages are split over tasks by
-    what follows them.
+    documents with a smaller doc_id have all of the passage's runs of LEAST_WORDS
+    words too; otherwise documents with a greater one do.  Passages of one kind
+    don't overlap.  Documents without text or doc_id have no rows, and rows with
+    one doc_id count as one document.  A repeat within one document is not
+    reported.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
-    keys = texts.mapInArrow(_suffix_keys, "key long, doc_id long, position long")
-    repeated = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    wanted = join_split(keys, repeated.select("key"), "key", "left_semi").groupBy("doc_id")
-    wanted = wanted.agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    suffixes = texts.join(wanted, "doc_id").mapInArrow(_suffixes, SUFFIX_SCHEMA)
-    order = ["suffix", "doc_id", "position"]
-    matches = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, MATCH_SCHEMA).checkpoint()
-    edges = matches.where("suffix is not null").select("suffix", "doc_id", "position", "before").distinct()  # four a task
-    across = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, MATCH_SCHEMA)
-    found = matches.union(across).where("suffix is null").select("doc_id", "earlier", "start", "end").distinct()
-    return joined_spans(found, ["doc_id", "earlier"]).select("doc_id", "start", "end", "earlier")
-
-
-def joined_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Join spans (start, end) of equal `keys` that touch or overlap."""
-    ordered = Window.partitionBy(*keys).orderBy("start", "end")
-    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("_new", F.when(F.col("start") <= reached, 0).otherwise(1))
-    numbered = opened.withColumn("_span", F.sum("_new").over(ordered))
-    return numbered.groupBy(*keys, "_span").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("_span")
+    blocks = texts.mapInArrow(_blocks, "key long, content long, doc_id long, position long, n long")
+    holders = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    repeated = blocks.groupBy("key").agg(*holders, (F.min("content") == F.max("content")).alias("alike")).where("low < high")
+    found = join_split(blocks.drop("content"), repeated, "key").checkpoint()
+    wanted = found.where("not alike").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    single = texts.join(wanted, "doc_id").mapInArrow(_wanted_runs, "key long, doc_id long, position long").checkpoint()
+    matched = join_split(single, single.groupBy("key").agg(*holders).where("low < high"), "key").withColumn("n", F.lit(1).cast("long"))
+    columns = ["doc_id", "position", "n", "low", "high"]
+    shared = found.where("alike").select(columns).union(matched.select(columns))
+    span = F.struct(F.col("position").alias("start"), (F.col("position") + F.col("n") + (LEAST_WORDS - 1)).alias("end"))
+    kinds = {"earlier": F.col("low") < F.col("doc_id"), "later": F.col("high") > F.col("doc_id")}
+    spans = [F.sort_array(F.collect_list(F.when(kind, span))).alias(name) for name, kind in kinds.items()]
+    return shared.groupBy("doc_id").agg(*spans).mapInArrow(_joined, "doc_id long, start long, end long, earlier boolean")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:

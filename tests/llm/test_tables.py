@@ -68,6 +68,20 @@ def test_shared_passages_cover_those_of_fifty_words_and_the_first_copy_stays(spa
     assert left == {k: 80 + (sizes[k % 4] if k < 4 or k % 4 == 0 else 0) for k in range(20)}
 
 
+def test_shared_passages_are_whole_if_many_documents_share_their_end(spark):
+    draw = random.Random(6)
+    rows = []
+    for _ in range(30):
+        common, before = some_words(draw, 45), some_words(draw, 15)
+        texts = [some_words(draw, 30) + common + some_words(draw, 30) for _ in range(60)]
+        for at in draw.sample(range(60), 2):
+            texts[at][15:30] = before
+        rows += texts
+    documents = spark.createDataFrame([(k, " ".join(x), "s", k) for k, x in enumerate(rows)], DOCUMENTS)
+    found = passages.shared_passages(documents).where("earlier").collect()
+    assert len({r.doc_id // 60 for r in found}) == 30 and {(r.start, r.end) for r in found} == {(15, 75)}
+
+
 def test_fingerprint_groups_equal_all_pairs(spark):
     draw = np.random.default_rng(2)
     prints = draw.integers(-(2**63), 2**63 - 1, 300)
