@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import languages, neighbours, packing, passages, repetition, simhash, token_files, toxicity
+from clicklens.llm import divergence, languages, neighbours, packing, passages, repetition, simhash, token_files, toxicity
 from clicklens.llm.word_bpe import word_bpe
 from clicklens.llm.words import slices
 from clicklens.session import checkpoint_root, new_work_dir
@@ -123,3 +123,9 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return table(spark, tables_dir, "documents").select("doc_id", "text").mapInArrow(describe, schema)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that mark each source."""
+    checkpoint_root(spark)
+    return divergence.source_divergence(spark, table(spark, tables_dir, "documents"))

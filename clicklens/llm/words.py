@@ -45,11 +45,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array) -> Words:
-    """Find the words of every text in a string column."""
+def words(column: pa.Array, between: np.ndarray = WHITE) -> Words:
+    """Find the words of every text in a string column; `between` marks the bytes that belong to none."""
     data, offsets = text_bytes(column)
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(WHITE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
