@@ -25,7 +25,7 @@ LEAST_DOCUMENTS = 30
 SHARES = 1_000_000_000  # shares are whole numbers out of so many, plus one
 SMOOTHING = 5  # occurrences added to every term
 MOST_TERMS = 50  # terms reported for each source
-BLOCK_ROWS = 500_000  # rows of the index in one task, on average
+BLOCK_ROWS = 100_000  # rows of the index in one task, on average
 BLOCK_SOURCES = 500  # sources that one task compares with all others
 SLICE_BYTES = 8 << 20
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import divergence, languages, neighbours, packing, passages, repetition, simhash, token_files, toxicity
+from clicklens.llm import divergence, languages, neighbours, packing, passages, repetition, simhash, token_files, toxicity, vectors, whitening
 from clicklens.llm.word_bpe import word_bpe
 from clicklens.llm.words import slices
 from clicklens.session import checkpoint_root, new_work_dir
@@ -20,6 +20,9 @@ BYTE_IDS = 50_257
 SEQUENCE_TOKENS = 1024
 LEAST_TOXIC = 0.7
 VECTOR_STEPS = 256
+WHITENING_STEPS = 64
+WHITENING_ORIGIN = 1_000_000
+WHITENED_COMPONENTS = 16
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,10 +37,9 @@ def tokenizer_file(name: str) -> str:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products for every fiftieth vector, over integer components."""
     checkpoint_root(spark)
-    vectors = table(spark, tables_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * VECTOR_STEPS).cast("double")).alias("vector")
-    )
-    return neighbours.nearest_by_product(vectors.where("vec_id % 50 = 0"), vectors, 5).withColumn("score", F.col("score").cast("long"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * VECTOR_STEPS).cast("double"))
+    rows = vectors.usable_vectors(table(spark, tables_dir, "embeddings"), "embedding").select("vec_id", steps.alias("vector"))
+    return neighbours.nearest_by_product(rows.where("vec_id % 50 = 0"), rows, 5).withColumn("score", F.col("score").cast("long"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +131,11 @@ def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the terms that mark each source."""
     checkpoint_root(spark)
     return divergence.source_divergence(spark, table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading whitened components of every vector, over components counted in steps of 1 / WHITENING_STEPS."""
+    checkpoint_root(spark)
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * WHITENING_STEPS) + WHITENING_ORIGIN)
+    usable = vectors.usable_vectors(table(spark, tables_dir, "embeddings"), "embedding")
+    return whitening.whiten(usable.select("vec_id", steps.alias("vector")), WHITENED_COMPONENTS)
