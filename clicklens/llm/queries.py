@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import divergence, languages, neighbours, packing, passages, repetition, simhash, token_files, toxicity, vectors, whitening
+from clicklens.llm import divergence, languages, neighbours, packing, passages, repetition, simhash, small_worlds, token_files, toxicity, vectors, whitening
 from clicklens.llm.word_bpe import word_bpe
 from clicklens.llm.words import slices
 from clicklens.session import checkpoint_root, new_work_dir
@@ -139,3 +139,10 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * WHITENING_STEPS) + WHITENING_ORIGIN)
     usable = vectors.usable_vectors(table(spark, tables_dir, "embeddings"), "embedding")
     return whitening.whiten(usable.select("vec_id", steps.alias("vector")), WHITENED_COMPONENTS)
+
+
+def close_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the ten nearest vectors of every hundredth vector."""
+    checkpoint_root(spark)
+    rows = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return small_worlds.nearest_by_distance(spark, rows.where("vec_id % 100 = 0"), rows, 10)
