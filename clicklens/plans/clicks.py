@@ -142,7 +142,7 @@ lines AS (
   FROM (SELECT *, unnest(generate_series(1, len(parts))) AS i FROM split WHERE len(parts) > 0)
 )"""
 
-_CLICK_PARSE_CTES = _CLICK_LINES_CTE + f""",
+CLICK_PARSE_CTES = _CLICK_LINES_CTE + f""",
 f1 AS (SELECT *, {_split_sql("line", chr(92) + "t", "chr(9)")} AS f FROM lines),
 f2 AS (SELECT *, len(f) AS n, f[1] AS ip, f[2] AS t, {_split_sql("f[3]", " ", "' '")} AS req,
               f[4] AS referrer, {_int_sql("f[5]")} AS status FROM f1),
@@ -167,25 +167,25 @@ hosts AS (
 
 CLICK_LINES_SQL = f"WITH {_CLICK_LINES_CTE} SELECT msg_partition, msg_offset, line_no, line FROM lines"
 
-CLICK_TABLE_SQL = f"""WITH {_CLICK_PARSE_CTES}
+CLICK_TABLE_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT msg_partition, msg_offset, line_no, ip, event_time, day, category_id, status, referrer
 FROM parsed WHERE reason IS NULL"""
 
-CLICK_REJECTS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+CLICK_REJECTS_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT msg_partition, msg_offset, line_no, line, reason FROM parsed WHERE reason IS NOT NULL"""
 
-CLICK_LINE_OUTCOMES_SQL = f"""WITH {_CLICK_PARSE_CTES}
+CLICK_LINE_OUTCOMES_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT outcome, CAST(count(*) AS BIGINT) AS lines FROM (
   SELECT CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN category_id = 0 THEN 'dropped' ELSE 'kept' END AS outcome
   FROM parsed) GROUP BY outcome"""
 
-CLICK_REFERRER_HOSTS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+CLICK_REFERRER_HOSTS_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT msg_partition, msg_offset, line_no, day, host, category_id FROM hosts WHERE host IS NOT NULL"""
 
-CATEGORY_CLICKS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+CATEGORY_CLICKS_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, category_id, CAST(count(*) AS BIGINT) AS click_count FROM kept GROUP BY day, category_id"""
 
-REFERRER_CLICKS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+REFERRER_CLICKS_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, host, category_id, CAST(count(*) AS BIGINT) AS search_click_count
 FROM hosts WHERE host IS NOT NULL GROUP BY day, host, category_id"""
 
@@ -193,48 +193,48 @@ CATEGORY_CLICKS_WHOLE_MESSAGES_SQL = CATEGORY_CLICKS_SQL.replace(
     _split_sql("value", ",", "','"), "[value]"
 )
 
-HOURLY_CATEGORY_CLICKS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+HOURLY_CATEGORY_CLICKS_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, hour, category_id, CAST(count(*) AS BIGINT) AS click_count FROM kept GROUP BY ALL"""
 
-STATUS_CLICKS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+STATUS_CLICKS_DAILY_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, status, CAST(count(*) AS BIGINT) AS lines FROM parsed WHERE reason IS NULL GROUP BY ALL"""
 
-CATEGORY_CLICKS_ROLLUP_SQL = f"""WITH {_CLICK_PARSE_CTES}
+CATEGORY_CLICKS_ROLLUP_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT 'day_category' AS level, day, category_id, CAST(count(*) AS BIGINT) AS click_count FROM kept GROUP BY day, category_id
 UNION ALL SELECT 'day', day, NULL, CAST(count(*) AS BIGINT) FROM kept GROUP BY day
 UNION ALL SELECT 'all', NULL, NULL, CAST(count(*) AS BIGINT) FROM kept"""
 
-TOP_CATEGORIES_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+TOP_CATEGORIES_DAILY_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY click_count DESC, category_id) AS INTEGER) AS rank,
        category_id, click_count
 FROM (SELECT day, category_id, CAST(count(*) AS BIGINT) AS click_count FROM kept GROUP BY ALL) QUALIFY rank <= 5"""
 
-TOP_REFERRER_HOSTS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+TOP_REFERRER_HOSTS_DAILY_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY clicks DESC, host) AS INTEGER) AS rank, host, clicks
 FROM (SELECT day, host, CAST(count(*) AS BIGINT) AS clicks FROM hosts WHERE host IS NOT NULL GROUP BY ALL)
 QUALIFY rank <= 10"""
 
-REFERRED_SHARE_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+REFERRED_SHARE_DAILY_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, category_id, CAST(count(*) AS BIGINT) AS clicks, CAST(count(host) AS BIGINT) AS referred_clicks,
        count(host) / count(*) AS share
 FROM hosts GROUP BY ALL"""
 
-DISTINCT_IPS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES}
+DISTINCT_IPS_DAILY_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, category_id, CAST(count(DISTINCT ip) AS BIGINT) AS distinct_ips FROM kept GROUP BY ALL"""
 
-NEW_IPS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES},
+NEW_IPS_DAILY_SQL = f"""WITH {CLICK_PARSE_CTES},
 ipd AS (SELECT DISTINCT ip, day FROM kept),
 first AS (SELECT ip, min(day) AS first_day FROM ipd GROUP BY ip)
 SELECT day, CAST(count(*) FILTER (WHERE day = first_day) AS BIGINT) AS new_ips,
        CAST(count(*) FILTER (WHERE day <> first_day) AS BIGINT) AS returning_ips
 FROM ipd JOIN first USING (ip) GROUP BY day"""
 
-HEAVY_IPS_DAILY_SQL = f"""WITH {_CLICK_PARSE_CTES},
+HEAVY_IPS_DAILY_SQL = f"""WITH {CLICK_PARSE_CTES},
 per_ip AS (SELECT day, ip, CAST(count(*) AS BIGINT) AS clicks FROM kept GROUP BY ALL),
 per_day AS (SELECT day, sum(clicks) AS total FROM per_ip GROUP BY day)
 SELECT day, ip, clicks, clicks / total AS share FROM per_ip JOIN per_day USING (day) WHERE clicks * 100 >= total"""
 
-IP_SESSIONS_SQL = f"""WITH {_CLICK_PARSE_CTES},
+IP_SESSIONS_SQL = f"""WITH {CLICK_PARSE_CTES},
 ordered AS (SELECT ip, event_time, category_id,
                    lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS prev FROM kept),
 marked AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
@@ -243,18 +243,18 @@ SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, CAS
        CAST(count(DISTINCT category_id) AS BIGINT) AS categories
 FROM marked GROUP BY ip, sid"""
 
-CLICK_COUNTERS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+CLICK_COUNTERS_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT 'category' AS counter, day, CAST(NULL AS VARCHAR) AS host, category_id, CAST(count(*) AS BIGINT) AS total
 FROM kept GROUP BY day, category_id
 UNION ALL
 SELECT 'referrer', day, host, category_id, CAST(count(*) AS BIGINT) FROM hosts WHERE host IS NOT NULL GROUP BY ALL"""
 
-LATE_CLICKS_SQL = f"""WITH {_CLICK_PARSE_CTES}
+LATE_CLICKS_SQL = f"""WITH {CLICK_PARSE_CTES}
 SELECT day, strftime(msg_time, '%Y%m%d') AS arrival_day, CAST(count(*) AS BIGINT) AS clicks FROM kept GROUP BY ALL"""
 
 MESSAGE_DEDUP_SQL = "SELECT DISTINCT msg_offset, msg_partition, msg_time, msg_key, value FROM click_messages"
 
-COUNTER_RECONCILE_SQL = f"""WITH {_CLICK_PARSE_CTES},
+COUNTER_RECONCILE_SQL = f"""WITH {CLICK_PARSE_CTES},
 eff AS (SELECT writer_id, batch_id, counter, day, host, category_id, arg_max(amount, (written_at, amount)) AS amount
         FROM counter_increments WHERE starts_with(writer_id, 'clickstream-') GROUP BY ALL),
 stored AS (SELECT day, category_id, CAST(sum(amount) AS BIGINT) AS stored FROM eff WHERE counter = 'category' GROUP BY ALL),
