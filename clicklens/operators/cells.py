@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators import timeline
+
 CELL_KEY = ["table_name", "row_key", "family", "qualifier"]
 
 
@@ -99,3 +101,18 @@ def current_cells(valid: DataFrame) -> DataFrame:
 def scan_order(cells: DataFrame) -> DataFrame:
     """Cells in key order; Spark compares strings by their UTF-8 bytes."""
     return cells.orderBy(*CELL_KEY)
+
+
+def cell_versions(valid: DataFrame) -> DataFrame:
+    """Every value that a cell had, with the time span ``valid_from`` to ``valid_to`` in which it was current.
+
+    Writes take their place by ``ts``; of several with one ``ts`` the greatest
+    ``seq`` counts.  Writing the same value again doesn't begin a new version.
+    ``valid_to`` is null for the current one.
+    """
+    counted = valid.groupBy(F.struct(*CELL_KEY).alias("cell"), "ts").agg(F.max_by("value", "seq").alias("value"))
+    writes = timeline.cut_by(counted, "cell", "ts")
+    seen = timeline.latest(writes, "cell", ["ts"], F.struct("value"), "before", own=False)
+    begun = seen.where(F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value"))).drop("before")
+    spans = timeline.latest(begun, "cell", ["ts"], F.col("ts"), "valid_to", own=False, backwards=True)
+    return spans.select("cell.*", F.col("ts").alias("valid_from"), "valid_to", "value")

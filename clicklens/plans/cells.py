@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import cells
-from clicklens.session import new_work_dir
+from clicklens.operators.cell_tables import CellTables, recreate_table
+from clicklens.session import checkpoint_root, new_work_dir
 from clicklens.sources.tables import read_table
 
 
@@ -72,6 +73,26 @@ def cell_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return cells.current_cells(stored).select(*cells.CELL_KEY, "ts", "seq", "value")
 
 
+def cell_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that each cell had, and the time span in which it was current."""
+    checkpoint_root(spark)
+    return cells.cell_versions(_split(spark, tables_dir)[0])
+
+
+# The table that was dropped and created again, and when, in epoch milliseconds (2026-03-15 00:00 UTC).
+RECREATED_TABLE = "score"
+RECREATED_AT = 1_773_532_800_000
+
+
+def table_recreate_job(spark: SparkSession, tables_dir: str, table: str = RECREATED_TABLE, at: int = RECREATED_AT) -> DataFrame:
+    """Current cells of all result tables after ``table`` was dropped with its cells, created again and written to."""
+    store = CellTables(spark, new_work_dir(spark, "result-tables"))
+    for row in _catalog(spark, tables_dir).select("table_name").distinct().collect():  # one row for each existing table
+        store.create(row["table_name"])
+    stored = recreate_table(store, _split(spark, tables_dir)[0], table, at)
+    return cells.current_cells(stored).select(*cells.CELL_KEY, "ts", "seq", "value")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).  It replays the requests with a recursive
 # walk in request order instead of windows, as an independent statement.
@@ -121,3 +142,15 @@ SELECT table_name, row_key, family, qualifier, ts, value FROM cur"""
 
 CELL_STORE_JOB_SQL = f"""WITH RECURSIVE {_REPLAY_CTE}
 SELECT table_name, row_key, family, qualifier, ts, seq, value FROM cur"""
+
+
+CELL_HISTORY_JOB_SQL = f"""WITH RECURSIVE {_REPLAY_CTE},
+counted AS (SELECT table_name, row_key, family, qualifier, ts, arg_max(value, seq) AS value FROM valid GROUP BY ALL),
+stepped AS (SELECT *, lag(value) OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts) AS before FROM counted)
+SELECT table_name, row_key, family, qualifier, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts) AS valid_to, value
+FROM stepped WHERE before IS NULL OR before <> value"""
+
+TABLE_RECREATE_JOB_SQL = f"""WITH RECURSIVE {_REPLAY_CTE}
+SELECT table_name, row_key, family, qualifier, max(ts) AS ts, arg_max(seq, (ts, seq)) AS seq, arg_max(value, (ts, seq)) AS value
+FROM valid WHERE table_name <> '{RECREATED_TABLE}' OR ts >= {RECREATED_AT} GROUP BY ALL"""

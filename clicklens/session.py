@@ -34,6 +34,7 @@ def local_session(cores: int = 8, app: str = "clicklens", checkpoint_dir: str |
     )
     if checkpoint_dir is not None:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
+        builder = builder.config("spark.sql.warehouse.dir", os.path.join(checkpoint_dir, "warehouse"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir is not None:
