@@ -64,3 +64,8 @@ def epoch_day(epoch: Column) -> Column:
 def epoch_hour_start(epoch: Column) -> Column:
     """TIMESTAMP at the start of the UTC hour that holds an epoch second."""
     return F.timestamp_seconds(F.floor(epoch / 3600) * 3600)
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which UTC clocks show a time without zone."""
+    return F.concat(wall_clock.cast("string"), F.lit("Z")).cast("timestamp")

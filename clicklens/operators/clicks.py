@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.functions import click_event_time, java_split, strict_int
+from clicklens.functions import click_event_time, java_split, strict_int, utc_instant
 
 LINE_KEY = ["msg_partition", "msg_offset", "line_no"]
 
@@ -162,3 +162,16 @@ def line_outcomes(parsed: DataFrame) -> DataFrame:
         .groupBy("outcome")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
+
+
+def topic_completeness(messages: DataFrame) -> DataFrame:
+    """Per topic partition: distinct messages, copies, positions up to the last that nothing holds, and broker times in UTC."""
+    positions = messages.groupBy("msg_partition", "msg_offset").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last")
+    )
+    found = positions.groupBy("msg_partition").agg(
+        F.count(F.lit(1)).alias("messages"), (F.sum("rows") - F.count(F.lit(1))).alias("copies"),
+        F.max("msg_offset").alias("last_offset"), F.min("first").alias("first"), F.max("last").alias("last"),
+    )
+    return found.select("msg_partition", "messages", "copies", "last_offset", (F.col("last_offset") + 1 - F.col("messages")).alias("missing"),
+                        utc_instant(F.col("first")).alias("first_time"), utc_instant(F.col("last")).alias("last_time"))

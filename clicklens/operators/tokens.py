@@ -47,3 +47,15 @@ def top_tokens(counts: DataFrame, k: int) -> DataFrame:
 def frequency_lines(counts: DataFrame) -> DataFrame:
     """``(token,count)`` text lines in frequency order, ready for a text sink."""
     return frequency_order(counts).select(F.format_string("(%s,%d)", "token", "token_count").alias("value"))
+
+
+def token_relevance(counts: DataFrame) -> DataFrame:
+    """Score each file's tokens (``file_name, token, token_count``) by how much they set it apart from other files.
+
+    The score is the count times the logarithm of all files with tokens over those
+    that hold the token (``file_count``); a token found in all files scores 0.
+    """
+    files = counts.select("file_name").distinct().agg(F.count(F.lit(1))).scalar()
+    holding = counts.groupBy("token").agg(F.count(F.lit(1)).alias("file_count"))
+    score = F.col("token_count") * F.log(files / F.col("file_count"))
+    return counts.join(holding, "token").select("file_name", "token", "token_count", "file_count", score.alias("score"))

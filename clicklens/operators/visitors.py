@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.operators import timeline
+from clicklens.operators.access import accepted
 from clicklens.operators.clicks import LINE_KEY, kept_clicks, referrer_host
 from clicklens.operators.reports import ip_sessions
 
@@ -88,3 +89,31 @@ def client_retention(parsed: DataFrame) -> DataFrame:
     clients = first.select("first_day", F.explode("days").alias("day")).groupBy("first_day", after.alias("days_after")).agg(F.count(F.lit(1)).alias("clients"))
     new = clients.where(F.col("days_after") == 0).select("first_day", F.col("clients").alias("new"))
     return clients.join(new, "first_day").select("first_day", "days_after", "clients", (F.col("clients") / F.col("new")).alias("share"))
+
+
+def client_profiles(parsed: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per IP found in clicks or in ``requests`` (parsed access lines): activity, traffic and favourite category.
+
+    Both are summed up by IP, day and category first, so that no task gets all
+    rows of a busy IP.  Requests without a readable time count in ``requests`` and
+    ``total_bytes`` only.
+    """
+    clicked = kept_clicks(parsed, "ip", "day", "category_id", "event_time").groupBy("ip", "day", "category_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.lit(0).cast("long").alias("requests"), F.lit(0.0).alias("bytes"),
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+    )
+    asked = accepted(requests, "ip", "day", "bytes", "epoch").groupBy("ip", "day").agg(
+        F.lit(None).cast("int").alias("category_id"), F.lit(0).cast("long").alias("clicks"), F.count(F.lit(1)).alias("requests"),
+        F.sum("bytes").alias("bytes"), F.timestamp_seconds(F.min("epoch")).alias("first"), F.timestamp_seconds(F.max("epoch")).alias("last"),
+    )
+    by_category = clicked.unionByName(asked).groupBy("ip", "category_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("day").alias("days"),
+    )
+    favourite = F.when(F.col("clicks") > 0, F.struct("clicks", -F.col("category_id").cast("long")))
+    return by_category.groupBy("ip").agg(
+        F.sum("clicks").alias("clicks"), F.sum("requests").alias("requests"), F.sum("bytes").alias("total_bytes"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("days")))).cast("long").alias("active_days"),
+        F.max_by("category_id", favourite).alias("top_category"),
+    )

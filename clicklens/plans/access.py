@@ -67,7 +67,7 @@ def traffic_anomaly_ip_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over ``access_lines``.
 # ---------------------------------------------------------------------------
 
-_ACCESS_PARSE_CTES = r"""
+ACCESS_PARSE_CTES = r"""
 lines AS (SELECT DISTINCT file_name, line_no, value FROM access_lines),
 s AS (SELECT *, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
                      ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS p FROM lines),
@@ -84,40 +84,40 @@ t AS (SELECT *, len(p) AS n, p[1] AS ip, p[9] AS status, p[7] AS path,
 ok AS (SELECT * FROM t WHERE n >= 10 AND bytes IS NOT NULL),
 timed AS (SELECT *, strftime(to_timestamp(epoch), '%Y%m%d') AS day FROM ok WHERE epoch IS NOT NULL)"""
 
-ACCESS_TABLE_SQL = f"WITH {_ACCESS_PARSE_CTES} SELECT file_name, line_no, ip, bytes FROM ok"
+ACCESS_TABLE_SQL = f"WITH {ACCESS_PARSE_CTES} SELECT file_name, line_no, ip, bytes FROM ok"
 
-ACCESS_REJECTS_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+ACCESS_REJECTS_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT file_name, line_no, value AS line, CASE WHEN n < 10 THEN 'fields' ELSE 'bytes' END AS reason
 FROM t WHERE n < 10 OR bytes IS NULL"""
 
-TRAFFIC_BY_IP_SQL = f"WITH {_ACCESS_PARSE_CTES} SELECT ip, sum(bytes) AS sum FROM ok GROUP BY ip"
+TRAFFIC_BY_IP_SQL = f"WITH {ACCESS_PARSE_CTES} SELECT ip, sum(bytes) AS sum FROM ok GROUP BY ip"
 
-TRAFFIC_BY_IP_DAY_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+TRAFFIC_BY_IP_DAY_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT ip, day, CAST(count(*) AS BIGINT) AS requests, sum(bytes) AS total_bytes FROM timed GROUP BY ip, day"""
 
-TRAFFIC_BY_STATUS_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+TRAFFIC_BY_STATUS_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT status, CAST(count(*) AS BIGINT) AS requests, sum(bytes) AS total_bytes FROM ok GROUP BY status"""
 
-PATH_TRAFFIC_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+PATH_TRAFFIC_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT path, CAST(count(*) AS BIGINT) AS requests, sum(bytes) AS total_bytes FROM ok GROUP BY path"""
 
-HOURLY_REQUESTS_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+HOURLY_REQUESTS_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT CAST(to_timestamp(floor(epoch / 3600) * 3600) AS TIMESTAMP) AS hour_start, CAST(count(*) AS BIGINT) AS requests,
        sum(bytes) AS total_bytes,
        CAST(count(*) FILTER (WHERE regexp_full_match(status, '[+-]?[0-9]+')
                              AND TRY_CAST(status AS INTEGER) BETWEEN 500 AND 599) AS BIGINT) AS errors
 FROM timed GROUP BY 1"""
 
-TRAFFIC_TOP_IPS_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+TRAFFIC_TOP_IPS_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT CAST(row_number() OVER (ORDER BY sum DESC, ip) AS INTEGER) AS rank, ip, sum
 FROM (SELECT ip, sum(bytes) AS sum FROM ok GROUP BY ip) QUALIFY rank <= 20"""
 
-TRAFFIC_ANOMALY_IP_DAYS_SQL = f"""WITH {_ACCESS_PARSE_CTES},
+TRAFFIC_ANOMALY_IP_DAYS_SQL = f"""WITH {ACCESS_PARSE_CTES},
 daily AS (SELECT ip, day, sum(bytes) AS total_bytes FROM timed GROUP BY ip, day),
 med AS (SELECT ip, median(total_bytes) AS median_bytes FROM daily GROUP BY ip HAVING count(*) >= 7)
 SELECT ip, day, total_bytes, median_bytes FROM daily JOIN med USING (ip) WHERE total_bytes > 10 * median_bytes"""
 
-ACCESS_LANDING_SQL = f"""WITH {_ACCESS_PARSE_CTES}
+ACCESS_LANDING_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT file_name, line_no, ip, CASE WHEN epoch IS NOT NULL THEN strftime(to_timestamp(epoch), '%Y%m%d') END AS day,
        status, bytes
 FROM ok"""

@@ -110,6 +110,11 @@ def ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ip_sessions(_parsed(spark, tables_dir))
 
 
+def topic_landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and repeated messages of each partition of the landed topic."""
+    return clicks.topic_completeness(read_table(spark, tables_dir, "click_messages"))
+
+
 def search_terms_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten search terms in referrers that brought the most kept clicks each day."""
     return reports.search_terms_daily(_parsed(spark, tables_dir))
@@ -254,6 +259,13 @@ SELECT day, strftime(msg_time, '%Y%m%d') AS arrival_day, CAST(count(*) AS BIGINT
 
 MESSAGE_DEDUP_SQL = "SELECT DISTINCT msg_offset, msg_partition, msg_time, msg_key, value FROM click_messages"
 
+TOPIC_LANDING_AUDIT_SQL = """
+SELECT msg_partition, CAST(count(DISTINCT msg_offset) AS BIGINT) AS messages,
+       CAST(count(*) - count(DISTINCT msg_offset) AS BIGINT) AS copies, max(msg_offset) AS last_offset,
+       CAST(max(msg_offset) + 1 - count(DISTINCT msg_offset) AS BIGINT) AS missing,
+       min(msg_time) AS first_time, max(msg_time) AS last_time
+FROM click_messages GROUP BY msg_partition"""
+
 COUNTER_RECONCILE_SQL = f"""WITH {CLICK_PARSE_CTES},
 eff AS (SELECT writer_id, batch_id, counter, day, host, category_id, arg_max(amount, (written_at, amount)) AS amount
         FROM counter_increments WHERE starts_with(writer_id, 'clickstream-') GROUP BY ALL),

@@ -28,6 +28,11 @@ def token_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.token_counts(_tokens(spark, tables_dir, "file_name"), "file_name")
 
 
+def token_relevance_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each token sets its file apart from the rest of the corpus."""
+    return tokens.token_relevance(token_counts_by_file(spark, tables_dir))
+
+
 def approx_token_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens making at least 0.1% of all occurrences, found with bounded memory."""
     hitters = sketches.heavy_hitters(_tokens(spark, tables_dir), "token", min_fraction=0.001, error_fraction=0.0001)
@@ -62,3 +67,11 @@ FROM (SELECT token, CAST(count(*) AS BIGINT) AS token_count FROM toks GROUP BY t
 
 TOKEN_COUNTS_BY_FILE_SQL = f"""WITH {_TOKENS_CTE}
 SELECT file_name, token, CAST(count(*) AS BIGINT) AS token_count FROM toks GROUP BY file_name, token"""
+
+
+TOKEN_RELEVANCE_BY_FILE_SQL = f"""WITH {_TOKENS_CTE},
+counts AS (SELECT file_name, token, CAST(count(*) AS BIGINT) AS token_count FROM toks GROUP BY ALL),
+holding AS (SELECT token, CAST(count(*) AS BIGINT) AS file_count FROM counts GROUP BY token)
+SELECT file_name, token, token_count, file_count,
+       token_count * ln((SELECT count(DISTINCT file_name) FROM counts) / file_count) AS score
+FROM counts JOIN holding USING (token)"""

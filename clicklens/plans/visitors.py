@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicklens.operators import clicks, visitors
+from clicklens.operators import access, clicks, visitors
+from clicklens.plans.access import ACCESS_PARSE_CTES
 from clicklens.plans.clicks import CLICK_PARSE_CTES
 from clicklens.session import checkpoint_root
 from clicklens.sources.tables import read_table
@@ -35,8 +36,14 @@ def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.client_retention(_parsed(spark, tables_dir))
 
 
+def client_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity, traffic and favourite category of every client of the click topic and the web servers."""
+    requests = access.parse_access_lines(read_table(spark, tables_dir, "access_lines"))
+    return visitors.client_profiles(_parsed(spark, tables_dir), requests)
+
+
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over ``click_messages``, with plain windows over each client.
+# Reference SQL (DuckDB dialect) over ``click_messages`` and ``access_lines``, with plain windows over each client.
 # ---------------------------------------------------------------------------
 
 _ORDER = "ORDER BY event_time, msg_partition, msg_offset, line_no"
@@ -75,3 +82,15 @@ followed AS (SELECT first, CAST(day - first AS INTEGER) AS days_after, count(*)
 SELECT strftime(first, '%Y%m%d') AS first_day, days_after, CAST(clients AS BIGINT) AS clients,
        clients / (SELECT count(*) FROM first f WHERE f.first = followed.first) AS share
 FROM followed"""
+
+
+CLIENT_PROFILE_JOB_SQL = f"""
+WITH clicked AS (WITH {CLICK_PARSE_CTES} SELECT ip, event_time AS t, category_id FROM kept),
+asked AS (WITH {ACCESS_PARSE_CTES} SELECT ip, CAST(to_timestamp(epoch) AS TIMESTAMP) AS t, bytes FROM ok),
+every AS (SELECT ip, t, category_id, NULL AS bytes FROM clicked UNION ALL SELECT ip, t, NULL, bytes FROM asked),
+favourite AS (SELECT ip, arg_max(category_id, (n, -category_id)) AS top_category
+              FROM (SELECT ip, category_id, count(*) AS n FROM clicked GROUP BY ALL) GROUP BY ip)
+SELECT ip, CAST(count(category_id) AS BIGINT) AS clicks, CAST(count(bytes) AS BIGINT) AS requests,
+       coalesce(sum(bytes), 0) AS total_bytes, min(t) AS first_seen, max(t) AS last_seen,
+       CAST(count(DISTINCT date_trunc('day', t)) AS BIGINT) AS active_days, any_value(top_category) AS top_category
+FROM every LEFT JOIN favourite USING (ip) GROUP BY ip"""

@@ -6,6 +6,7 @@ including the deliberately malformed ones.
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -89,3 +90,13 @@ def test_traffic_and_token_plans_shuffle_twice_without_python(spark, data_dir):
         # At most one shuffle removes repeated rows (none when the input was already spread by its
         # row key) and one aggregates.
         assert 1 <= plan.count("ENSURE_REQUIREMENTS") <= 2
+
+
+def test_token_relevance_weighs_counts_by_how_few_files_hold_a_token(spark):
+    files = {"a": ["x", "x", "X", ""], "b": ["x", "", "y", "y", "y"], "c": ["x"], "d": ["x"]}
+    counts = spark.createDataFrame([(name, t, own.count(t)) for name, own in files.items() for t in set(own)],
+                                   "file_name string, token string, token_count long")
+    held = {t: sum(t in own for own in files.values()) for own in files.values() for t in own}
+    found = {(r.file_name, r.token): (r.file_count, r.score) for r in tokens.token_relevance(counts).collect()}
+    assert found == {(name, t): (held[t], pytest.approx(own.count(t) * math.log(4 / held[t]))) for name, own in files.items() for t in own}
+    assert found["c", "x"][1] == 0

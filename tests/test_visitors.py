@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.operators import clicks, timeline, visitors
+from clicklens.operators import access, clicks, timeline, visitors
 from clicklens.session import checkpoint_root
 from conftest import rows
 
@@ -128,6 +128,41 @@ def test_retention_follows_the_clients_of_each_first_day(spark, parsed):
     assert found == {(f"{first:%Y%m%d}", after): (n, n / new[first]) for (first, after), n in expected.items()}
 
 
+def test_profiles_join_clicks_and_requests(spark, parsed):
+    draw = random.Random(4)
+    requests = [("10.250.0.7" if k % 3 else f"10.0.0.{draw.randint(30, 60)}", START + datetime.timedelta(hours=k), draw.randint(0, 2**33), k % 7 > 0)
+                for k in range(300)]
+    lines = [("f", k, f'{ip} - - [{at:%d/%b/%Y:%H:%M:%S}{" +0000" if timed else " UTC"}] "GET / HTTP/1.1" 200 {size}')
+             for k, (ip, at, size, timed) in enumerate(requests)]
+    table = spark.createDataFrame(lines + lines[:9], "file_name string, line_no long, value string")
+    expected = {}
+    for ip, own in by_client().items():
+        favourite = Counter(click[2] for click in own)
+        expected[ip] = [len(own), 0, 0.0, [click[0] for click in own], min(favourite, key=lambda c: (-favourite[c], c))]
+    for ip, at, size, timed in requests:
+        profile = expected.setdefault(ip, [0, 0, 0.0, [], None])
+        profile[1] += 1
+        profile[2] += size
+        profile[3] += [at] if timed else []
+    found = {r[0]: list(r)[1:] for r in visitors.client_profiles(parsed, access.parse_access_lines(table)).collect()}
+    assert found == {
+        ip: [n, asked, size, min(times, default=None), max(times, default=None), len({t.date() for t in times}), top]
+        for ip, (n, asked, size, times, top) in expected.items()
+    }
+
+
+def test_topic_completeness_counts_gaps_and_copies_in_any_time_zone(spark):
+    at = datetime.datetime(2026, 3, 8, 2, 30)  # a time that New York's clocks skip
+    table = spark.createDataFrame([(0, 5, at), (0, 5, at), (3, 5, at), (1, 5, at), (0, 6, at)], "msg_offset long, msg_partition int, msg_time timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = clicks.topic_completeness(table).withColumn("first_time", F.unix_seconds("first_time")).drop("last_time")
+        seconds = int(at.replace(tzinfo=datetime.UTC).timestamp())
+        assert rows(found) == [(5, 3, 1, 3, 1, seconds), (6, 1, 0, 0, 0, seconds)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_no_clicks_give_no_rows(spark, parsed):
     none = parsed.where("false")
     for report in (visitors.referrer_attribution, visitors.category_flow, visitors.concurrent_sessions_daily, visitors.client_retention):
