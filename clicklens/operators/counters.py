@@ -1,20 +1,22 @@
 """Keyed counter tables: retry-safe increments, totals, lookups and roll-ups.
 
 A counter table holds running totals for typed keys (for example
-``day, category_id``).  Writers never update totals in place.  Each writer
-records every batch it applies as one partition ``writer_id=W/batch_id=N`` of
-an increments dataset; writing a batch again replaces that partition, so a
-retried or replayed batch can never count twice.  The total of a key is the
-sum of its increments.  A periodic roll-up folds all committed batches into a
-versioned base table and records which batches it covers; totals are then the
-base plus all other batches.
+``day, category_id``).  Writers never update totals in place.  They append each
+batch of increments under its ``writer_id`` and ``batch_id`` and the time of the
+attempt, and list the batch once it is complete.  Only the latest listed attempt of
+a batch counts, so a retried or replayed batch replaces its earlier counts and a
+broken one is never seen.  The total of a key is the sum of its increments.  A
+periodic roll-up adds up all listed batches in a versioned base table and records
+which ones it covers; totals are then the base plus all other batches.
 
 The layout under a table folder::
 
-    increments/writer_id=W/batch_id=N/part-*.parquet   keys..., amount
-    base/v=000001/totals/                                keys..., amount
-    base/v=000001/covered/                               names of the batches in it
-    base/v=000001/_COMMITTED                             written last
+    increments/day=D/part-*.parquet         keys..., amount, writer_id, batch_id, attempt
+    batches/part-*.parquet                  writer_id, batch_id, attempt
+    base/v=000001/totals/                   keys..., amount
+    base/v=000001/covered/                  writer_id, batch_id, attempt, version
+    base/v=000001/last_batches/             writer_id, batch_id
+    base/v=000001/_COMMITTED                written last
 
 Tables of one store can be rebased together: the new versions share a number, and
 one marker beside the tables, ``rebased/v=000002``, makes all of them current.
@@ -23,6 +25,7 @@ one marker beside the tables, ``rebased/v=000002``, makes all of them current.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,30 +46,21 @@ _KEY_TYPES = {
     "token": T.StringType(),
 }
 
-# How many tasks (and files) one batch is spread over when many batches are
-# loaded at once.  A batch is what one writer commits in one go, so one task
-# per batch is the default; bulk loaders with very large batches raise it.
-FILES_PER_BATCH = 1
+BATCH = ["writer_id", "batch_id"]
+ATTEMPTS = T.StructType([T.StructField("writer_id", T.StringType()), T.StructField("batch_id", T.LongType()),
+                         T.StructField("attempt", T.LongType())])
 
 
-def effective_increments(increments: DataFrame, keys: list[str] = COUNTER_KEY, for_write: bool = False,
-                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def effective_increments(increments: DataFrame, keys: list[str] = COUNTER_KEY) -> DataFrame:
     """One amount per (writer_id, batch_id, key): retried copies count once.
 
     When copies of a key within a batch disagree, the one written last
     (greatest ``written_at``) wins.  Null key parts compare equal.  The
     aggregate combines copies inside each task before the shuffle, so even a
-    batch retried many times never sends its copies to one task.  With
-    ``for_write`` the de-duplicated rows are then clustered by batch (each
-    batch over ``files_per_batch`` tasks) so that writing them per batch
-    partition makes few files.
+    batch retried many times never sends its copies to one task.
     """
     latest = F.max_by("amount", F.struct(F.col("written_at"), F.col("amount")))
-    effective = increments.groupBy("writer_id", "batch_id", *keys).agg(latest.alias("amount"))
-    if not for_write:
-        return effective
-    spread = F.pmod(F.hash(*keys), F.lit(int(files_per_batch)))
-    return effective.repartition("writer_id", "batch_id", spread)
+    return increments.groupBy(*BATCH, *keys).agg(latest.alias("amount"))
 
 
 def counter_totals(increments: DataFrame) -> DataFrame:
@@ -91,19 +85,19 @@ def sum_by_key(increments: DataFrame, keys: list[str], measure: str = "total", a
 
 
 class CounterTable:
-    """A restart-safe keyed counter table stored as batch increments plus a rolled-up base."""
+    """A restart-safe keyed counter table stored as batches of increments plus a rolled-up base."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], measure: str, amount_type: str = "long"):
         self.spark = spark
         self.amount_type = amount_type
-        self.path = path
         self.keys = list(keys)
         self.measure = measure
         self.increments_path = os.path.join(path, "increments")
+        self.batches_path = os.path.join(path, "batches")
         self.base_path = os.path.join(path, "base")
         self.shared_markers = os.path.join(os.path.dirname(path), "rebased")
 
-    # -- file-system helpers (driver-side metadata only) -------------------
+    # -- files (only names of base versions are ever listed here) ------------
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -132,15 +126,19 @@ class CounterTable:
     def _version_path(self, version: int) -> str:
         return os.path.join(self.base_path, f"v={version:06d}")
 
-    # -- schema -------------------------------------------------------------
+    def _read(self, path: str, schema: T.StructType | str) -> DataFrame:
+        """A table of the store, or an empty one before its first write."""
+        return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
+
+    def _base(self, table: str, schema: T.StructType) -> DataFrame:
+        versions = self._committed_versions()
+        return self._read(os.path.join(self._version_path(versions[-1] if versions else 0), table), schema)
+
     def _schema(self) -> T.StructType:
         amount = T.DoubleType() if self.amount_type == "double" else T.LongType()
         return T.StructType([T.StructField(k, _KEY_TYPES.get(k, T.StringType())) for k in self.keys]
                             + [T.StructField("amount", amount)])
 
-    def _empty(self, *extra: T.StructField) -> DataFrame:
-        return self.spark.createDataFrame([], T.StructType(list(extra) + list(self._schema().fields)))
-
     # -- writes ---------------------------------------------------------------
     def write_batch(self, counts: DataFrame, writer_id: str, batch_id: int) -> None:
         """Record one batch of increments (``keys + measure`` or ``keys + amount``); a replay replaces it."""
@@ -148,82 +146,56 @@ class CounterTable:
         # One batch is small; cap its files at the core count (micro-batches
         # run without adaptive partition coalescing).
         rows = counts.coalesce(self.spark.sparkContext.defaultParallelism).select(
-            F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("long").alias("batch_id"),
-            *self.keys, F.col(amount).cast(self.amount_type).alias("amount"),
+            F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("long").alias("batch_id"), *self.keys, F.col(amount).alias("amount")
         )
-        self.write_batches(rows)
+        self.write_batches(rows, self.spark.createDataFrame([(writer_id, batch_id)], "writer_id string, batch_id long"))
 
-    def write_batches(self, rows: DataFrame) -> None:
+    def write_batches(self, rows: DataFrame, batches: DataFrame | None = None) -> None:
         """Record many batches at once (columns ``writer_id, batch_id, keys..., amount``).
 
-        Dynamic partition overwrite replaces exactly the batches present in
-        ``rows`` and leaves every other batch alone.
+        ``batches`` (``writer_id, batch_id``) names those that are complete, which
+        may have no rows; by default those found in ``rows``.
         """
-        (
-            rows.select("writer_id", "batch_id", *self.keys, F.col("amount").cast(self.amount_type))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("writer_id", "batch_id")
-            .parquet(self.increments_path)
-        )
+        attempt = F.lit(time.time_ns()).alias("attempt")
+        by_day = ["day"] if "day" in self.keys else []
+        increments = rows.select(*BATCH, attempt, *self.keys, F.col("amount").cast(self.amount_type))
+        increments.write.mode("append").partitionBy(*by_day).parquet(self.increments_path)
+        complete = rows.select(*BATCH).distinct() if batches is None else batches
+        complete.select(*BATCH, attempt).coalesce(1).write.mode("append").parquet(self.batches_path)
 
     # -- reads ----------------------------------------------------------------
+    def _all_increments(self) -> DataFrame:
+        return self._read(self.increments_path, T.StructType(list(self._schema().fields) + list(ATTEMPTS.fields)))
+
+    def _latest_attempts(self) -> DataFrame:
+        return self._read(self.batches_path, ATTEMPTS).groupBy(*BATCH).agg(F.max("attempt").alias("attempt"))
+
     def increments(self) -> DataFrame:
-        """All recorded increments with their ``writer_id`` and ``batch_id``."""
-        if not self._exists(self.increments_path):
-            return self._empty(T.StructField("writer_id", T.StringType()), T.StructField("batch_id", T.LongType()))
-        schema = T.StructType(list(self._schema().fields) + [
-            T.StructField("writer_id", T.StringType()), T.StructField("batch_id", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.increments_path)
-
-    def _base(self) -> tuple[DataFrame | None, DataFrame | None]:
-        versions = self._committed_versions()
-        if not versions:
-            return None, None
-        vp = self._version_path(versions[-1])
-        totals = self.spark.read.schema(self._schema()).parquet(os.path.join(vp, "totals"))
-        covered = self.spark.read.schema("batch STRING").parquet(os.path.join(vp, "covered"))
-        return totals, covered
-
-    def _batch_folders(self) -> set[str]:
-        """``writer_id=W/batch_id=N`` of every recorded batch, as the file system names them."""
-        if not self._exists(self.increments_path):
-            return set()
-        fs, p = self._fs(os.path.join(self.increments_path, "writer_id=*", "batch_id=*"))
-        return {"/".join(s.getPath().toString().split("/")[-2:]) for s in fs.globStatus(p)}
-
-    def _read_batches(self, folders: set[str]) -> DataFrame:
-        """Increments of some batches; files of others aren't opened."""
-        if not folders:
-            return self._empty()
-        paths = [os.path.join(self.increments_path, folder) for folder in sorted(folders)]
-        return self.spark.read.schema(self._schema()).parquet(*paths)
-
-    def _parts(self) -> tuple[DataFrame, set[str]]:
-        """The base and the batches that it doesn't cover, and the names of all batches in either."""
-        base, covered = self._base()
-        names = {row["batch"] for row in covered.collect()} if covered is not None else set()
-        recorded = self._batch_folders()
-        parts = self._read_batches(recorded - names)
-        if base is not None:
-            parts = base.select(*self.keys, "amount").unionByName(parts)
-        return parts, recorded | names
+        """The increments of every complete batch with their ``writer_id`` and ``batch_id``."""
+        latest = self._latest_attempts()
+        return self._all_increments().join(latest, latest.columns, "left_semi").select(*BATCH, *self.keys, "amount")
 
     def totals(self) -> DataFrame:
         """Current total per key, named after the table's measure."""
-        return sum_by_key(self._parts()[0], self.keys, self.measure, self.amount_type)
+        later = self.increments().join(self._base("covered", ATTEMPTS), BATCH, "left_anti")
+        parts = self._base("totals", self._schema()).unionByName(later.select(*self.keys, "amount"))
+        return sum_by_key(parts, self.keys, self.measure, self.amount_type)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Join many key lookups with the totals at once; absent keys and null parts give 0."""
         return lookup_totals(wanted, self.totals(), self.keys, self.measure)
 
+    def last_batches(self) -> DataFrame:
+        """The highest ``batch_id`` of each ``writer_id`` that the current base covers."""
+        return self._base("last_batches", T.StructType(ATTEMPTS.fields[:2]))
+
     # -- compaction -----------------------------------------------------------
     def rollup(self, replace: DataFrame | None = None, replace_on: str = "day", days: DataFrame | None = None) -> DataFrame:
-        """Fold every committed batch into a new base version and return its totals.
+        """Fold every complete batch into a new base version and return its totals.
 
         With ``replace`` (rows ``keys + measure``), totals of the ``replace_on``
         values present in it, or in ``days`` if given, are replaced by its rows;
-        others are unchanged.  The base names every batch that it covers, so a
+        others are unchanged.  The base lists every batch that it covers, so a
         batch first written later counts whatever its number, and one written
         again doesn't.  The new version becomes visible only when its
         ``_COMMITTED`` marker is written, so readers see the old or the new
@@ -239,17 +211,25 @@ class CounterTable:
         return max(self._committed_versions(), default=0) + 1
 
     def write_base(self, version: int, replace: DataFrame | None, replace_on: str, days: DataFrame | None) -> None:
-        """Write a base version as :meth:`rollup` describes, not yet visible."""
-        parts, covered = self._parts()
+        """Write a base version as :meth:`rollup` describes, not yet visible.
+
+        The list of covered batches is written first and read back, so that
+        batches arriving meanwhile are left for the next roll-up.
+        """
+        vp, with_version = self._version_path(version), T.StructType(list(ATTEMPTS.fields) + [T.StructField("version", T.IntegerType())])
+        before = self._base("covered", with_version)
+        new = self._latest_attempts().join(before, BATCH, "left_anti").withColumn("version", F.lit(version))
+        before.unionByName(new).write.mode("overwrite").parquet(os.path.join(vp, "covered"))
+        covered = self._read(os.path.join(vp, "covered"), with_version)
+        covered.groupBy("writer_id").agg(F.max("batch_id").alias("batch_id")).write.mode("overwrite").parquet(os.path.join(vp, "last_batches"))
+        added = self._all_increments().join(covered.where(F.col("version") == version), ATTEMPTS.names, "left_semi")
+        parts = self._base("totals", self._schema()).unionByName(added.select(*self.keys, "amount"))
         totals = sum_by_key(parts, self.keys, "amount", self.amount_type)
         if replace is not None:
             fresh = replace.select(*self.keys, F.col(self.measure).cast(self.amount_type).alias("amount"))
             days = fresh.select(replace_on).distinct() if days is None else days
             totals = totals.join(days, replace_on, "left_anti").unionByName(fresh)
-        vp = self._version_path(version)
         totals.write.mode("overwrite").parquet(os.path.join(vp, "totals"))
-        names = self.spark.createDataFrame([(name,) for name in sorted(covered)], "batch STRING")
-        names.coalesce(1).write.mode("overwrite").parquet(os.path.join(vp, "covered"))
 
 
 def category_table(spark: SparkSession, store_dir: str) -> CounterTable:
@@ -272,20 +252,34 @@ def replace_days(spark: SparkSession, store_dir: str, category: DataFrame, refer
     table._touch(os.path.join(table.shared_markers, f"v={version:06d}"))
 
 
-def load_increments(spark: SparkSession, store_dir: str, increments: DataFrame,
-                    files_per_batch: int = FILES_PER_BATCH) -> tuple[CounterTable, CounterTable]:
+def load_increments(spark: SparkSession, store_dir: str, increments: DataFrame) -> tuple[CounterTable, CounterTable]:
     """Apply landed increment rows (both counters) to the two counter tables of a store."""
-    effective = effective_increments(increments, for_write=True, files_per_batch=files_per_batch).persist()
+    # Rows of a day are written together; adaptive execution splits large days.
+    effective = effective_increments(increments).hint("rebalance", "day").persist()
     try:
         cat = category_table(spark, store_dir)
         ref = referrer_table(spark, store_dir)
-        cat.write_batches(effective.where(F.col("counter") == "category").select("writer_id", "batch_id", *CATEGORY_KEYS, "amount"))
-        ref.write_batches(effective.where(F.col("counter") == "referrer").select("writer_id", "batch_id", *REFERRER_KEYS, "amount"))
+        cat.write_batches(effective.where(F.col("counter") == "category").select(*BATCH, *CATEGORY_KEYS, "amount"))
+        ref.write_batches(effective.where(F.col("counter") == "referrer").select(*BATCH, *REFERRER_KEYS, "amount"))
     finally:
         effective.unpersist()
     return cat, ref
 
 
+def batch_spans(category: CounterTable, referrer: CounterTable) -> DataFrame:
+    """Totals of both tables with the first and last batch that counted each key, in the layout of :func:`union_totals`.
+
+    Only batches that are still stored for themselves are seen, not what a roll-up replaced by hand.
+    """
+    spans = []
+    for table, counter in ((category, "category"), (referrer, "referrer")):
+        host = F.col("host") if "host" in table.keys else F.lit(None).cast("string")
+        spans.append(table.increments().groupBy(F.lit(counter).alias("counter"), "day", host.alias("host"), "category_id").agg(
+            F.sum("amount").alias("total"), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch")
+        ))
+    return spans[0].unionByName(spans[1])
+
+
 def union_totals(category: DataFrame, referrer: DataFrame) -> DataFrame:
     """Both counter tables in one layout ``counter, day, host, category_id, total``."""
     cat = category.select(

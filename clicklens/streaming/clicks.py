@@ -3,10 +3,9 @@
 The stream is processed with ``foreachBatch``: each micro-batch drops
 redelivered messages (see :mod:`clicklens.streaming.positions`), parses its
 lines once, caches the parsed batch and hands it to the outputs the job was
-built with.  Every output writes the batch as its own partition
-``batch_id=N`` (dynamic partition overwrite), so when Spark replays a batch
-after a failure — including a failure between two outputs — the rewrite
-replaces the first attempt and nothing is counted twice.  Offsets are
+built with.  Every output writes the batch under its number, so when Spark
+replays a batch after a failure — including a failure between two outputs — the
+rewrite replaces the first attempt and nothing is counted twice.  Offsets are
 committed to the checkpoint only after all outputs of a batch succeeded.
 
 Outputs (each a small class with ``write(parsed, messages, batch_id)``):
@@ -23,7 +22,7 @@ Outputs (each a small class with ``write(parsed, messages, batch_id)``):
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,17 +84,24 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence
 
 
 class ClickCounters:
-    """Adds each batch's counts to the category and referrer counter tables, and quarantines rejects."""
+    """Adds each batch's counts to the category and referrer counter tables, and quarantines rejects.
 
-    def __init__(self, spark: SparkSession, store_dir: str, writer_id: str):
+    ``after_write`` is called with ``category`` or ``referrer`` and the batch
+    number once that table has the batch's counts, for example to report progress.
+    """
+
+    def __init__(self, spark: SparkSession, store_dir: str, writer_id: str, after_write: Callable[[str, int], None] | None = None):
         self.category = counters.category_table(spark, store_dir)
         self.referrer = counters.referrer_table(spark, store_dir)
         self.rejects_path = os.path.join(store_dir, "click_rejects")
         self.writer_id = writer_id
+        self.after_write = after_write or (lambda counter, batch_id: None)
 
     def write(self, parsed: DataFrame, messages: DataFrame, batch_id: int) -> None:
         self.category.write_batch(counts.category_clicks(parsed), self.writer_id, batch_id)
+        self.after_write("category", batch_id)
         self.referrer.write_batch(counts.referrer_clicks(parsed), self.writer_id, batch_id)
+        self.after_write("referrer", batch_id)
         _write_batch(C.click_rejects(parsed), self.rejects_path, batch_id)
 
     def totals(self) -> DataFrame:
