@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicklens.sources.tables import read_written
+
 COUNTER_KEY = ["counter", "day", "host", "category_id"]
 
 CATEGORY_KEYS = ["day", "category_id"]
@@ -126,13 +128,9 @@ class CounterTable:
     def _version_path(self, version: int) -> str:
         return os.path.join(self.base_path, f"v={version:06d}")
 
-    def _read(self, path: str, schema: T.StructType | str) -> DataFrame:
-        """A table of the store, or an empty one before its first write."""
-        return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
-
     def _base(self, table: str, schema: T.StructType) -> DataFrame:
         versions = self._committed_versions()
-        return self._read(os.path.join(self._version_path(versions[-1] if versions else 0), table), schema)
+        return read_written(self.spark, os.path.join(self._version_path(versions[-1] if versions else 0), table), schema)
 
     def _schema(self) -> T.StructType:
         amount = T.DoubleType() if self.amount_type == "double" else T.LongType()
@@ -143,12 +141,12 @@ class CounterTable:
     def write_batch(self, counts: DataFrame, writer_id: str, batch_id: int) -> None:
         """Record one batch of increments (``keys + measure`` or ``keys + amount``); a replay replaces it."""
         amount = self.measure if self.measure in counts.columns else "amount"
-        # One batch is small; cap its files at the core count (micro-batches
-        # run without adaptive partition coalescing).
-        rows = counts.coalesce(self.spark.sparkContext.defaultParallelism).select(
-            F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("long").alias("batch_id"), *self.keys, F.col(amount).alias("amount")
-        )
-        self.write_batches(rows, self.spark.createDataFrame([(writer_id, batch_id)], "writer_id string, batch_id long"))
+        # One file for each day, or one for each core (micro-batches run without
+        # adaptive partition coalescing).
+        cores = self.spark.sparkContext.defaultParallelism
+        dealt = counts.repartition(cores, "day") if "day" in self.keys else counts.coalesce(cores)
+        batch = [F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("long").alias("batch_id")]
+        self.write_batches(dealt.select(*batch, *self.keys, F.col(amount).alias("amount")), self.spark.range(1).select(*batch))
 
     def write_batches(self, rows: DataFrame, batches: DataFrame | None = None) -> None:
         """Record many batches at once (columns ``writer_id, batch_id, keys..., amount``).
@@ -165,10 +163,10 @@ class CounterTable:
 
     # -- reads ----------------------------------------------------------------
     def _all_increments(self) -> DataFrame:
-        return self._read(self.increments_path, T.StructType(list(self._schema().fields) + list(ATTEMPTS.fields)))
+        return read_written(self.spark, self.increments_path, T.StructType(list(self._schema().fields) + list(ATTEMPTS.fields)))
 
     def _latest_attempts(self) -> DataFrame:
-        return self._read(self.batches_path, ATTEMPTS).groupBy(*BATCH).agg(F.max("attempt").alias("attempt"))
+        return read_written(self.spark, self.batches_path, ATTEMPTS).groupBy(*BATCH).agg(F.max("attempt").alias("attempt"))
 
     def increments(self) -> DataFrame:
         """The increments of every complete batch with their ``writer_id`` and ``batch_id``."""
@@ -220,7 +218,7 @@ class CounterTable:
         before = self._base("covered", with_version)
         new = self._latest_attempts().join(before, BATCH, "left_anti").withColumn("version", F.lit(version))
         before.unionByName(new).write.mode("overwrite").parquet(os.path.join(vp, "covered"))
-        covered = self._read(os.path.join(vp, "covered"), with_version)
+        covered = read_written(self.spark, os.path.join(vp, "covered"), with_version)
         covered.groupBy("writer_id").agg(F.max("batch_id").alias("batch_id")).write.mode("overwrite").parquet(os.path.join(vp, "last_batches"))
         added = self._all_increments().join(covered.where(F.col("version") == version), ATTEMPTS.names, "left_semi")
         parts = self._base("totals", self._schema()).unionByName(added.select(*self.keys, "amount"))

@@ -106,6 +106,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return table.repartition(int(partitions), *ROW_KEYS.get(name, [])) if partitions else table
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table that a job keeps, which is empty as long as nothing was written to it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    return spark.read.schema(schema).parquet(path) if exists else spark.createDataFrame([], schema)
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Scan text files one row per line: ``file_name``, ``value``.
 

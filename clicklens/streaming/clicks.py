@@ -31,9 +31,15 @@ from pyspark.sql import types as T
 from clicklens.operators import clicks as C
 from clicklens.operators import counters, counts
 from clicklens.operators.sessions import bucket_events, sessions_from_buckets
-from clicklens.sources.tables import CLICK_MESSAGES
+from clicklens.sources.tables import CLICK_MESSAGES, read_written
 from clicklens.streaming.positions import PositionLog
 
+LINE_PLACE = "msg_partition INT, msg_offset BIGINT, line_no INT"
+CLICK_TABLE = f"{LINE_PLACE}, ip STRING, event_time TIMESTAMP, day STRING, category_id INT, status INT, referrer STRING"
+REJECTS = f"{LINE_PLACE}, line STRING, reason STRING"
+SESSIONS = "ip STRING, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT, distinct BIGINT"
+BATCH_COUNTS = "batch_id BIGINT, day STRING, category_id INT, click_count BIGINT"
+
 TRIGGER_SECONDS = 5
 FILES_PER_TRIGGER = 1000
 
@@ -122,10 +128,10 @@ class CleanClicks:
         _write_batch(C.click_rejects(parsed), self.rejects_path, batch_id)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path).select(*C.CLICK_COLUMNS)
+        return read_written(self.spark, self.table_path, CLICK_TABLE)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path).select(*C.LINE_KEY, "line", "reason")
+        return read_written(self.spark, self.rejects_path, REJECTS)
 
 
 class MessageCopy:
@@ -139,7 +145,7 @@ class MessageCopy:
         _write_batch(messages, self.path, batch_id)
 
     def table(self) -> DataFrame:
-        return self.spark.read.schema(CLICK_MESSAGES).parquet(self.path)
+        return read_written(self.spark, self.path, CLICK_MESSAGES)
 
 
 class LateClicks:
@@ -205,7 +211,7 @@ class SessionBuckets:
         )
 
     def sessions(self) -> DataFrame:
-        return self.spark.read.parquet(self.sessions_path).select(
+        return read_written(self.spark, self.sessions_path, SESSIONS).select(
             "ip", "session_start", "session_end", F.col("events").alias("clicks"), F.col("distinct").alias("categories")
         )
 
@@ -270,7 +276,7 @@ class BatchCounts:
         _write_batch(counts.category_clicks(parsed), self.path, batch_id)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select("batch_id", "day", "category_id", "click_count")
+        return read_written(self.spark, self.path, BATCH_COUNTS)
 
 
 def windowed_category_clicks(clean_clicks: DataFrame, out_path: str, checkpoint: str, window: str = "1 hour",
