@@ -169,15 +169,21 @@ def languages_of(texts: DataFrame, key: str) -> DataFrame:
 
 
 def document_evidence(documents: DataFrame) -> DataFrame:
-    """Evidence for documents (doc_id, text, lang, source): the source stands for the host, and there is no address."""
+    """Evidence for documents (doc_id, text, lang, source): the source stands for the host, and there is no address.
+
+    Of a language with a region, such as `en-US`, only the language counts.
+    """
     return documents.select(
-        "doc_id", "text", F.lower("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")
+        "doc_id", "text", F.regexp_extract(F.lower("lang"), "^[^-_]*", 0).alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix")
     )
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Evidence for web pages (page_id, url, html): text without markup, the `lang` of the html element, host and suffix."""
-    html = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    """Evidence for web pages (page_id, url, html): text without markup, the `lang` of the html element, host and suffix.
+
+    A script, style or comment that isn't closed goes on to the end of the page.
+    """
+    html = F.regexp_replace("html", r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^>]*>", " ")
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1))
     host = host_of(F.col("url"))
     return pages.select(

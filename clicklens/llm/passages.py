@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clicklens.llm.joins import join_split
 from clicklens.llm.words import Words, hashes, mixed, runs, slices, words
 
+SPANS, SPANS_OF = "__passages", "__passages_of"  # columns that are added for a while
 LEAST_WORDS = 50
 GRAM = 24
 SPREAD = LEAST_WORDS - GRAM + 1  # runs of GRAM words in one of LEAST_WORDS
@@ -142,16 +143,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     columns stay.
     """
     spans = shared_passages(documents).where("earlier").groupBy("doc_id")
-    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(SPANS))
     names = documents.columns
-    joined = documents.join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").select(*names, "_spans")
+    joined = documents.join(spans.withColumnRenamed("doc_id", SPANS_OF), F.col("doc_id") == F.col(SPANS_OF), "left").select(*names, SPANS)
     at = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             w = words(batch.column("text"))
             texts, stays = batch.column("text").to_pylist(), np.ones(len(batch), bool)
-            for row, spans in enumerate(batch.column("_spans").to_pylist()):
+            for row, spans in enumerate(batch.column(SPANS).to_pylist()):
                 if not spans:
                     continue
                 whole, first, base = w.data[w.offsets[row] : w.offsets[row + 1]].tobytes(), w.first[row], w.offsets[row]

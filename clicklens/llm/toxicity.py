@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from clicklens.llm.words import Words, hashes, mixed, slices, words
 
 TRAINING_DOCUMENTS = 20_000  # labelled documents that the word scores are learnt from, on average at most
-MODEL_ROWS = 200_000  # words and beginnings of words that are kept, at most
 BEGINNINGS = (4, 5, 6)  # bytes
 LEAST_DOCUMENTS = 3
 LEAST_DEVIATION = 5.0  # standard deviations between a word's toxic share and the usual one
@@ -57,25 +56,27 @@ def word_scores(model: ToxicModel, w: Words) -> np.ndarray:
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal-scoring segments (start, end, score), in one pass over the positive scores.
+    """All maximal-scoring segments (start, end, score), in linear time.
 
-    Each is a run whose score no longer or shorter run around it reaches; they don't overlap.
+    Each is a run whose score no longer or shorter run around it reaches; they
+    don't overlap.  With each segment goes the place of the nearest earlier one
+    with a lower total before it, so that no search passes those between again.
     """
     total = np.append(0.0, np.cumsum(scores))
-    found: list[tuple[int, int, float, float]] = []  # start, end, totals before and after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, totals before and after, place
     for at in np.flatnonzero(scores > 0).tolist():
         start, end, before, after = at, at + 1, float(total[at]), float(total[at + 1])
         k = len(found) - 1
-        while k >= 0:
+        while True:
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= after:
                 break
-            start, before = found[k][0], found[k][2]
+            start, _, before, _, lower = found[k]
             del found[k:]
-            k -= 1
-        found.append((start, end, before, after))
-    return [(start, end, after - before) for start, end, before, after in found]
+            k = lower
+        found.append((start, end, before, after, k))
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def chance(model: ToxicModel, best: float, n_words: int) -> float:
@@ -118,8 +119,7 @@ def train(labelled: DataFrame) -> ToxicModel:
     About TRAINING_DOCUMENTS rows are used, picked by a hash of their doc_id, or
     all if there are fewer; rows with a null label are left out.  In how many
     documents of each class a word or beginning occurs is counted on the
-    cluster; those whose toxic share stands out, MODEL_ROWS at most, make the
-    model.
+    cluster; those whose toxic share stands out make the model.
     """
     usable = labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic")
     share_used = min(1.0, TRAINING_DOCUMENTS / max(usable.count(), 1))
@@ -149,7 +149,7 @@ def train(labelled: DataFrame) -> ToxicModel:
     base = (classes[0] + 1) / (classes[1] + 2)
     telling = F.abs(F.col("toxic") - F.col("n") * F.lit(base)) / F.sqrt(F.col("n") * F.lit(base * (1 - base)))
     standing_out = (F.col("n") >= LEAST_DOCUMENTS) & (telling >= LEAST_DEVIATION)
-    kept = counts.where(standing_out).orderBy(telling.desc(), "key").limit(MODEL_ROWS).collect()
+    kept = counts.where(standing_out).collect()
     share: dict[int, float] = {}
     for row in sorted(kept, key=lambda r: r["level"]):
         prior = share.get(row["parent"], base)

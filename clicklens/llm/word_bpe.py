@@ -2,12 +2,14 @@
 
 The symbols of all words lie in one flat array.  Each round looks up the rank
 of every neighbouring pair by binary search in the sorted pairs of the merge
-list, finds the lowest rank in each word, and merges there.  Normalising and
+list, finds the lowest rank in each word, and merges there.  A very long word would
+need as many rounds as merges; its pairs wait in a heap instead.  Normalising and
 cutting words follows the tokenizer file; the merging itself is done here.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 
@@ -20,6 +22,7 @@ from clicklens.llm.words import words
 
 NO_RANK = np.iinfo(np.int64).max
 PAIR = 1 << 32
+LONG_WORD = 1_000  # symbols; longer words are merged pair by pair
 
 
 class WordBpe:
@@ -49,11 +52,18 @@ class WordBpe:
         first_use = np.full(len(self.names), NO_RANK)
         np.minimum.at(first_use, np.concatenate([left, right]), np.tile(np.arange(len(left)), 2))
         self.alone = first_use[self.merged] <= self.ranks
+        self.merges: dict[int, tuple[int, int]] = {}  # rank and result by pair, filled for the first long word
         self.table = PieceTable(self._encode)
 
     def merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Apply all merges to the symbols of words; `word` numbers the word of each symbol, ascending."""
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        sizes = np.bincount(word)
+        for k in np.flatnonzero(sizes > LONG_WORD).tolist():
+            merged = self.merge_long(symbols[word == k].tolist())
+            done.append((merged, np.full(len(merged), k)))
+        short = sizes[word] <= LONG_WORD
+        symbols, word = symbols[short], word[short]
         while len(symbols) > 1:
             keys = symbols[:-1] * PAIR + symbols[1:]
             at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
@@ -83,6 +93,35 @@ class WordBpe:
         order = np.argsort(word, kind="stable")
         return np.concatenate([s for s, _ in done])[order], word[order]
 
+    def merge_long(self, symbols: list[int]) -> np.ndarray:
+        """Apply all merges to one word, the lowest rank first and the leftmost pair among equals.
+
+        After a merge only the two pairs beside it are looked up.
+        """
+        self.merges = self.merges or dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        symbols.append(-1)  # beyond the end; merged symbols are marked the same way
+        waiting: list[tuple[int, int, int]] = []
+
+        def look_up(at: int) -> None:
+            if at >= 0 and (pair := symbols[at] * PAIR + symbols[after[at]]) in self.merges:
+                heapq.heappush(waiting, (self.merges[pair][0], at, pair))
+
+        for at in range(len(symbols) - 1):
+            look_up(at)
+        while waiting:
+            _, at, pair = heapq.heappop(waiting)
+            if symbols[at] < 0 or symbols[at] * PAIR + symbols[after[at]] != pair:
+                continue
+            gone = after[at]
+            symbols[at], symbols[gone], after[at] = self.merges[pair][1], -1, after[gone]
+            if after[at] < len(before):
+                before[after[at]] = at
+            look_up(before[at])
+            look_up(at)
+        whole = np.array(symbols, np.int64)
+        return whole[whole >= 0]
+
     def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         symbols: list[int] = []
         word: list[int] = []

@@ -63,6 +63,15 @@ def test_word_ids_and_decoding_equal_the_library():
         assert word_bpe(path).decode(own).decode() == library.decode(expected, skip_special_tokens=False)
 
 
+def test_very_long_words_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(12)
+    some = ["".join(draw.choices("abcdeinorst", k=200_000)), "a" * 5001, "short " + "ab" * 3000 + " words", "the" * 1500]
+    ids, begins = word_bpe(path).encode(pa.array(some))
+    for k, text in enumerate(some):
+        assert ids[begins[k] : begins[k + 1]].tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 65, 1000, 20_000])
 def test_coded_blocks_round_trip_and_notice_damage(n):
     draw = np.random.default_rng(n)
@@ -115,3 +124,20 @@ def test_segments_equal_repeated_search_for_the_best_span():
     for _ in range(400):
         scores = [draw.choice([-3, -2, -1, 1, 2, 3]) + draw.random() / 100 for _ in range(draw.randint(0, 12))]
         assert [x[:2] for x in segments(np.array(scores))] == best_first(scores)
+
+
+def test_segments_of_long_texts():
+    def best(scores, at):
+        """The best span by running totals, then those on both sides of it."""
+        total = np.append(0.0, np.cumsum(scores))
+        gain = total[1:] - np.minimum.accumulate(total)[:-1]
+        if not len(scores) or gain.max() <= 0:
+            return []
+        end = int(gain.argmax()) + 1
+        start = int(total[:end].argmin())
+        return [*best(scores[:start], at), (at + start, at + end), *best(scores[end:], at + end)]
+
+    scores = np.random.default_rng(5).normal(-0.2, 1, 4000)
+    assert [x[:2] for x in segments(scores)] == best(scores, 0)
+    falling = np.tile([1.0, -1.5], 100_000)  # no segment joins another
+    assert len(segments(falling)) == 100_000 and len(segments(-falling[::-1] + 0.1)) > 0

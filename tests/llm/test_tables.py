@@ -150,6 +150,22 @@ def test_rare_languages_are_learnt_however_many_there_are(spark, monkeypatch):
     assert named.where("language = declared and kept").count() == len(rows)
 
 
+def test_languages_with_regions_count_as_one(spark):
+    draw = random.Random(5)
+    plain = {"en": "the of and to in is that it was for".split(), "de": "der die und das nicht ist ein zu von mit".split()}
+    declared = [("en", "en"), ("en-US", "en"), ("EN_gb", "en"), ("de", "de"), ("de-AT", "de"), (None, "de")]
+    rows = [(k, " ".join(draw.choices(plain[declared[k % 6][1]], k=60)), declared[k % 6][0], "s") for k in range(240)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    named = languages.languages_of(languages.document_evidence(table), "doc_id").collect()
+    assert {r.doc_id: (r.language, r.kept) for r in named} == {k: (declared[k % 6][1], True) for k in range(240)}
+
+
+def test_unclosed_scripts_are_no_text_and_cost_no_time(spark):
+    pages = [(1, "http://a.org/", "<html lang=en-GB><p>the text</p>" + "<script>x" * 20_000), (2, None, "a <!-- b --> c <!-- d" + "<!--" * 20_000), (3, "", None)]
+    found = languages.page_evidence(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert [(r.text and r.text.split(), r.declared, r.suffix) for r in found] == [(["the", "text"], "en", "org"), (["a", "c"], None, None), (None, None, None)]
+
+
 def test_pipeline_judges_rows_without_or_with_repeated_doc_id_by_themselves(spark, tmp_path):
     draw = random.Random(8)
     text = [" ".join(some_words(draw, 80)) for _ in range(6)]
@@ -160,6 +176,18 @@ def test_pipeline_judges_rows_without_or_with_repeated_doc_id_by_themselves(spar
     assert sorted(r.doc_id or 0 for r in pieces) == [0, 0, 1, 3, 3, 4]
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    draw = random.Random(9)
+    names = ["row_id", "given_id", "_id", "_spans", "whole", "kept", "component_id", "key"]
+    rows = [(k, " ".join(some_words(draw, 80)), "en", "s", 0, *(k * 10 + i for i in range(len(names)))) for k in range(5)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int" + "".join(f", {name} int" for name in names)
+    docs = spark.createDataFrame(rows, schema)
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+        assert sorted(tuple(r) for r in docs.select("doc_id", *names).collect()) == [(row[0], *row[5:]) for row in rows]
+
+
 def test_held_out_rows_are_a_checksum_third(spark):
     found = {r[0]: r[1] for r in spark.range(50).select("id", toxicity.held_out(F.col("id"))).collect()}
     assert found == {k: zlib.crc32(str(k).encode()) % 3 == 1 for k in range(50)}
