@@ -1,7 +1,7 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes what the one before kept and hands on the columns of
-`documents` and a `row_id`, by which rows are told apart even if they repeat or
+`documents` and a row's number, by which rows are told apart even if they repeat or
 have no doc_id; the last returns the pieces of the packed sequences.  Results are
 written as Parquet between stages, so a lost executor costs part of one stage.
 """
@@ -16,50 +16,59 @@ from clicklens.llm.queries import END_ID, SEQUENCE_TOKENS, tokenizer_file
 from clicklens.session import checkpoint_root, new_work_dir
 
 
+ROW = "__row"  # number of a row, kept between stages
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """Add `row_id`, which no two rows share, in the order of doc_id; rows without doc_id come last."""
+    """Add ROW, which no two rows share, in the order of doc_id; rows without doc_id come last."""
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row_id", F.monotonically_increasing_id())
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id())
 
 
-def by_row(docs: DataFrame) -> DataFrame:
-    """The documents with row_id in the place of doc_id, which may be missing or repeated; doc_id is kept as `given_id`."""
-    return docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed("row_id", "doc_id")
+def by_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns, with the row's number in the place of doc_id, which may be missing or repeated."""
+    return docs.select(F.col(ROW).alias("doc_id"), *columns)
 
 
 def with_verdict(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that `verdicts` (kept, and a row_id as doc_id) keeps."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("row_id"))
-    return docs.join(kept, "row_id", "left_semi").select(docs.columns)
+    """The documents that `verdicts` (kept, and a row's number as doc_id) keeps."""
+    kept = verdicts.where("kept").select(F.col("doc_id").alias(ROW))
+    return docs.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are long enough and don't repeat themselves, each row with a `row_id` of its own."""
+    """Documents that are long enough and don't repeat themselves; those without text go."""
     return repetition.good_documents(numbered(docs))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that their text shows."""
+    """Documents in a language that their text shows; those without letters go."""
     checkpoint_root(spark)
-    return with_verdict(docs, languages.languages_of(languages.document_evidence(by_row(docs)), "doc_id"))
+    evidence = languages.document_evidence(by_row(docs, "text", "lang", "source"))
+    return with_verdict(docs, languages.languages_of(evidence, "doc_id"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates: the one with the smallest doc_id, or any of these if several have it."""
+    """One row of each group of near duplicates: the one with the smallest doc_id, or any of these if several have it.
+
+    Documents without words are duplicates of each other.
+    """
     checkpoint_root(spark)
-    groups = simhash.near_duplicates(by_row(docs), shingle_words=4, most_bits=4)
+    groups = simhash.near_duplicates(by_row(docs, "text"), shingle_words=4, most_bits=4)
     return with_verdict(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has."""
+    """Documents without the passages that an earlier one has; those without words stay as they are."""
     checkpoint_root(spark)
-    cut = passages.without_repeats(by_row(docs)).withColumnRenamed("doc_id", "row_id").withColumnRenamed("given_id", "doc_id")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    whole = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars"))).alias("whole")
+    cut = passages.without_repeats(by_row(docs, "text", whole))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select("text", n_chars.alias("n_chars"), "whole.*").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of whole documents, as pieces with their ids and places."""
+    """Token sequences of whole documents, as pieces with their ids and places; null texts count as empty."""
     folder = new_work_dir(spark, "pieces")
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
     pieces.write.option("compression", "zstd").parquet(folder)
