@@ -41,22 +41,24 @@ class PieceTable:
         first = np.flatnonzero(np.diff(np.maximum.accumulate(inverse), prepend=-1))
         if len(self.keys) + len(found) > MOST_KEPT:
             self.clear()
-        at = np.searchsorted(self.keys, found)
-        new = np.ones(len(found), bool)
+        rising = np.argsort(found)  # ascending keys are found and put in place faster
+        sought, first = found[rising], first[rising]
+        at = np.searchsorted(self.keys, sought)
+        new = np.ones(len(sought), bool)
         inside = at < len(self.keys)
-        new[inside] = self.keys[at[inside]] != found[inside]
+        new[inside] = self.keys[at[inside]] != sought[inside]
         if new.any():
             whole = data.tobytes()
             ids, counts = self.encode([whole[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
             begin = len(self.ids) + np.cumsum(counts) - counts
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-            self.keys = np.concatenate([self.keys, found[new]])
-            order = np.argsort(self.keys, kind="stable")
-            self.keys = self.keys[order]
-            self.starts = np.concatenate([self.starts, begin])[order]
-            self.counts = np.concatenate([self.counts, counts])[order]
-            at = np.searchsorted(self.keys, found)
-        return at[inverse]
+            self.keys = np.insert(self.keys, at[new], sought[new])
+            self.starts = np.insert(self.starts, at[new], begin)
+            self.counts = np.insert(self.counts, at[new], counts)
+            at += np.cumsum(new) - new
+        row = np.empty(len(found), np.int64)
+        row[rising] = at
+        return row[inverse]
 
     def texts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end and where each begins; text t has the ranges from first[t]."""
