@@ -14,16 +14,17 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 1 << 20
-LANES = 4096
+BLOCK_IDS = 1 << 22
+LANES = 16_384
 LEAST_STEPS = 64
-SHARE_BITS = 24  # the code space has 2^24 parts
-ESCAPE_PARTS = 1 << 22  # of which order 0 always keeps these
-REFRESH = 8  # steps between updates of the order-0 table
+SHARE_BITS = 26  # the code space has 2^26 parts
+ESCAPE_PARTS = 1 << 24  # of which order 0 always keeps these: more than its counts can reach in a block
+REFRESH = 4  # steps between updates of the order-0 table
 PAIRS = 1 << 18  # slots for pairs of ids
 CONFIDENT = 7
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD = np.uint64(16)
+MAGIC = b"IDR2"
 HEADER = struct.Struct("<4sIIII")  # magic, ids, id limit, lanes, crc32 of the ids as little-endian 32-bit integers
 
 
@@ -99,7 +100,7 @@ def encode_block(ids: np.ndarray, limit: int) -> bytes:
         raise ValueError("a block takes at most BLOCK_IDS ids from 0 to the limit")
     lanes = min(LANES, -(-len(ids) // LEAST_STEPS))
     checksum = zlib.crc32(ids.astype("<u4").tobytes())
-    header = HEADER.pack(b"IDRC", len(ids), limit, lanes, checksum)
+    header = HEADER.pack(MAGIC, len(ids), limit, lanes, checksum)
     if not lanes:
         return header
     lengths = _lane_lengths(len(ids), lanes)
@@ -142,7 +143,7 @@ def _renormalise(low: np.ndarray, wide: np.ndarray, shift_out) -> None:
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block; raises ValueError if they don't match its checksum."""
     magic, n, limit, lanes, checksum = HEADER.unpack_from(block)
-    if magic != b"IDRC":
+    if magic != MAGIC:
         raise ValueError("not a block of coded ids")
     ids = np.zeros(n, np.int64)
     if lanes:

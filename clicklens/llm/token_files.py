@@ -32,27 +32,32 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, start = byte_level_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
+
+        def row() -> pa.RecordBatch:
+            ids = np.concatenate([x[0] for x in held])
+            blocks = np.array_split(ids, -(-len(ids) // BLOCK_IDS))
+            values = {
+                "part": part,
+                "start": start,
+                "n_ids": len(ids),
+                "doc_ids": [doc_id for x in held for doc_id in x[2].to_pylist()],
+                "counts": np.concatenate([x[1] for x in held]).tolist(),
+                "blocks": [encode_block(block, limit) for block in blocks],
+            }
+            held.clear()
+            return pa.RecordBatch.from_pylist([values], ROWS_ARROW)
+
+        waiting = 0
         for batch in slices(batches):
             ids, begins = with_end(*encode(batch.column("text")), end_id)
-            rows = -(-len(ids) // BLOCK_IDS)
-            cuts = np.unique(np.searchsorted(begins, np.linspace(0, len(ids), rows + 1)))
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                own = ids[begins[a] : begins[b]]
-                blocks = [encode_block(own[k : k + BLOCK_IDS], limit) for k in range(0, len(own), BLOCK_IDS)]
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "part": part,
-                            "start": start,
-                            "n_ids": len(own),
-                            "doc_ids": batch.column("doc_id")[a:b].to_pylist(),
-                            "counts": np.diff(begins[a : b + 1]).tolist(),
-                            "blocks": blocks,
-                        }
-                    ],
-                    ROWS_ARROW,
-                )
-                start += len(own)
+            held.append((ids, np.diff(begins), batch.column("doc_id")))
+            waiting += len(ids)
+            if waiting >= BLOCK_IDS:
+                yield row()
+                start, waiting = start + waiting, 0
+        if held:
+            yield row()
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encoded, ROWS_SCHEMA).write.parquet(folder)
