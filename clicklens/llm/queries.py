@@ -43,7 +43,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of fifty words or more that several documents share, by word positions."""
+    """Passages of fifty words or more that stand at several places, by word positions."""
     checkpoint_root(spark)
     return passages.shared_passages(table(spark, tables_dir, "documents"))
 

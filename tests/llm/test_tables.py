@@ -82,6 +82,25 @@ def test_shared_passages_are_whole_if_many_documents_share_their_end(spark):
     assert len({r.doc_id // 60 for r in found}) == 30 and {(r.start, r.end) for r in found} == {(15, 75)}
 
 
+@pytest.mark.parametrize("sorted_together", [50_000, 3])
+def test_shared_passages_equal_those_of_all_pairs_of_runs(spark, sorted_together):
+    draw = random.Random(8)
+    parts = [some_words(draw, draw.randint(5, 60)) for _ in range(12)] + [["same"] * 70, ["a", "b"] * 40]
+    texts = [sum((draw.choice(parts) for _ in range(draw.randint(1, 9))), []) for _ in range(80)]
+    runs = {}
+    for k, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            runs.setdefault(tuple(text[at : at + 50]), []).append((k, at))
+    wanted = set()
+    for places in runs.values():
+        for k, at in places:
+            apart = [p > (k, at) for p in places if p[0] != k or abs(p[1] - at) >= 50]
+            wanted |= {(k, at + i, not later) for later in set(apart) for i in range(50)}
+    documents = spark.createDataFrame([(k, " ".join(x), "s", k) for k, x in enumerate(texts)], DOCUMENTS)
+    found = passages.shared_passages(documents, sorted_together).collect()
+    assert {(r.doc_id, at, r.earlier) for r in found for at in range(r.start, r.end)} == wanted and len(wanted) > 1000
+
+
 def test_fingerprint_groups_equal_all_pairs(spark):
     draw = np.random.default_rng(2)
     prints = draw.integers(-(2**63), 2**63 - 1, 300)
