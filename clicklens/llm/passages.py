@@ -191,7 +191,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _common_runs(texts: DataFrame) -> DataFrame:
     """The repeated runs whose anchors have one of the `common` keys of their text, each by itself."""
-    single = texts.mapInArrow(_single_runs, "run long, doc_id long, start long").checkpoint()
+    single = texts.mapInArrow(_single_runs, "run long, doc_id long, start long")
     place = F.struct("doc_id", "start")
     ends = single.groupBy("run").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
     apart = "{0}.doc_id <> doc_id or abs({0}.start - start) >= " + str(LEAST_WORDS)
@@ -222,12 +222,12 @@ def shared_passages(documents: DataFrame, sorted_together: int = SORTED_TOGETHER
     lists.append(F.collect_set(F.when(F.col("n") > sorted_together, F.col("key"))).alias("common"))
     wanted = join_split(starts, repeated, "key").groupBy("doc_id").agg(*lists).checkpoint()
     sorted_keys, common_keys = wanted.agg(F.sum(F.size("keys")), F.sum(F.size("common"))).first()
-    some = texts.join(wanted.where("size(keys) > 0").select("doc_id", "keys"), "doc_id")
+    some = texts.join(wanted, "doc_id")  # both uses below read the same shuffled texts
     suffixes = some.mapInArrow(_suffixes, "key long, doc_id long, place long, before long, n long, around binary")
     groups = (sorted_keys or 0) // sorted_together + 1
     spans = suffixes.groupBy(F.pmod("key", F.lit(groups))).applyInArrow(_repeated, SPAN_SCHEMA)
     if common_keys:
-        spans = spans.union(_common_runs(texts.join(wanted.where("size(common) > 0").select("doc_id", "common"), "doc_id")))
+        spans = spans.union(_common_runs(some))
     kinds = {"earlier": F.col("earlier"), "later": ~F.col("earlier")}
     lists = [F.sort_array(F.collect_list(F.when(kind, F.struct("start", "end")))).alias(name) for name, kind in kinds.items()]
     return spans.groupBy("doc_id").agg(*lists).mapInArrow(_joined, SPAN_SCHEMA)
