@@ -14,7 +14,7 @@ report needs, after parsing, so the shuffle never carries the raw line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions import access_request_epoch, epoch_day, epoch_hour_start, finite_decimal, java_split
@@ -74,6 +74,33 @@ def bytes_by_ip(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ip").agg(F.sum("bytes").alias("sum"))
 
 
+def billable_bandwidth(parsed: DataFrame, unbilled_percent: int = 5) -> DataFrame:
+    """Traffic of each server (the folder of its log files) per UTC month, as networks bill it.
+
+    Bytes are summed up by intervals of five minutes.  The busiest
+    ``unbilled_percent`` of all intervals of the month are left out, and
+    ``billed_bytes`` is the highest of the others.  Intervals without requests
+    count as zero; they are only counted, never made into rows.
+    """
+    timed = accepted(parsed, "file_name", "bytes", "epoch", "day").where(F.col("epoch").isNotNull())
+    server = F.regexp_extract("file_name", "(?s)^(.*)/", 1).alias("server")
+    slots = timed.groupBy(server, F.substring("day", 1, 6).alias("month"), F.floor(F.col("epoch") / F.lit(300)).alias("slot"))
+    months = slots.agg(F.sum("bytes").alias("bytes")).groupBy("server", "month").agg(
+        F.sum("bytes").alias("total_bytes"), F.sort_array(F.collect_list("bytes"), asc=False).alias("busy"),
+        F.count_if(F.col("bytes") > 0).cast("int").alias("above_zero"),
+    )
+    days = F.dayofmonth(F.last_day(F.to_date("month", "yyyyMM")))
+    idle = days * 288 - F.size("busy")
+
+    def ranked(place: Column) -> Column:
+        """The traffic at a place of all intervals, the busiest first."""
+        above = F.col("above_zero")
+        return F.when((place >= above) & (place < above + idle), 0.0).otherwise(F.get("busy", F.when(place < above, place).otherwise(place - idle)))
+
+    unbilled = F.floor(days * 288 * unbilled_percent / 100).cast("int")
+    return months.select("server", "month", "total_bytes", ranked(F.lit(0)).alias("peak_bytes"), ranked(unbilled).alias("billed_bytes"))
+
+
 def traffic_by_ip_day(parsed: DataFrame) -> DataFrame:
     """Requests and bytes per (ip, UTC day); lines without a readable time are left out."""
     return (

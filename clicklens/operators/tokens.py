@@ -30,6 +30,12 @@ def token_counts(tokens: DataFrame, *by: str) -> DataFrame:
     return tokens.groupBy(*by, "token").agg(F.count(F.lit(1)).alias("token_count"))
 
 
+def token_index(tokens: DataFrame) -> DataFrame:
+    """The numbers of the lines that hold each token, per file, from tokens with ``file_name`` and ``line_no``."""
+    lines = F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    return tokens.groupBy("token", "file_name").agg(lines)
+
+
 def frequency_order(counts: DataFrame) -> DataFrame:
     """Highest count first, ties by token in code point (UTF-8 byte) order."""
     return counts.orderBy(F.col("token_count").desc(), F.col("token").asc())

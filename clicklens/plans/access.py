@@ -63,6 +63,11 @@ def traffic_anomaly_ip_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.anomaly_days(access.traffic_by_ip_day(_parsed(spark, tables_dir, times=True)))
 
 
+def bandwidth_billing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billable bandwidth of every web server per month, by the 95th percentile of its five-minute traffic."""
+    return access.billable_bandwidth(_parsed(spark, tables_dir, times=True))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over ``access_lines``.
 # ---------------------------------------------------------------------------
@@ -117,6 +122,18 @@ daily AS (SELECT ip, day, sum(bytes) AS total_bytes FROM timed GROUP BY ip, day)
 med AS (SELECT ip, median(total_bytes) AS median_bytes FROM daily GROUP BY ip HAVING count(*) >= 7)
 SELECT ip, day, total_bytes, median_bytes FROM daily JOIN med USING (ip) WHERE total_bytes > 10 * median_bytes"""
 
+BANDWIDTH_BILLING_JOB_SQL = f"""WITH {ACCESS_PARSE_CTES},
+slots AS (SELECT regexp_extract(file_name, '^(.*)/', 1, 's') AS server, substr(day, 1, 6) AS month,
+                 CAST(floor(epoch / 300) AS BIGINT) AS slot, sum(bytes) AS bytes FROM timed GROUP BY ALL),
+months AS (SELECT DISTINCT server, month, strptime(month || '01', '%Y%m%d') AS first FROM slots),
+every AS (SELECT server, month, unnest(range(CAST(epoch(first) / 300 AS BIGINT), CAST(epoch(first + INTERVAL 1 MONTH) / 300 AS BIGINT))) AS slot
+          FROM months),
+ranked AS (SELECT server, month, coalesce(bytes, 0) AS bytes, count(*) OVER (PARTITION BY server, month) AS n,
+                  row_number() OVER (PARTITION BY server, month ORDER BY coalesce(bytes, 0) DESC) AS place
+           FROM every LEFT JOIN slots USING (server, month, slot))
+SELECT server, month, sum(bytes) AS total_bytes, max(bytes) AS peak_bytes, max(bytes) FILTER (WHERE place > n * 5 // 100) AS billed_bytes
+FROM ranked GROUP BY server, month"""
+
 ACCESS_LANDING_SQL = f"""WITH {ACCESS_PARSE_CTES}
 SELECT file_name, line_no, ip, CASE WHEN epoch IS NOT NULL THEN strftime(to_timestamp(epoch), '%Y%m%d') END AS day,
        status, bytes

@@ -75,6 +75,21 @@ def token_frequency_job(spark: SparkSession, tables_dir: str, output_path: str |
     return result
 
 
+def token_index_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write an index of the text corpus: which lines of which files hold each token.
+
+    The files of the index hold separate ranges of tokens in order, so a lookup
+    (``where token = ...``) skips all others by their statistics.  A token in very
+    many files spreads over several.
+    """
+    path = output_path or os.path.join(new_work_dir(spark, "token-index"), "index")
+    lines = tokens.distinct_lines(read_table(spark, tables_dir, "token_lines"))
+    index = tokens.token_index(tokens.tokenize(lines, "file_name", "line_no"))
+    order = ["token", "file_name"]
+    index.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
+    return spark.read.schema("token STRING, file_name STRING, line_nos ARRAY<BIGINT>").parquet(path)
+
+
 def token_frequency_files(spark: SparkSession, input_path: str, output_path: str) -> None:
     """The same job over plain text files (every line counts; no line numbers needed)."""
     lines = spark.read.text(input_path)

@@ -55,9 +55,9 @@ def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _TOKENS_CTE = """
 lines AS (SELECT DISTINCT file_name, line_no, value FROM token_lines),
-s AS (SELECT file_name, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+s AS (SELECT file_name, line_no, CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
                              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS parts FROM lines),
-toks AS (SELECT file_name, unnest(parts) AS token FROM s)"""
+toks AS (SELECT file_name, line_no, unnest(parts) AS token FROM s)"""
 
 TOKEN_COUNTS_SQL = f"WITH {_TOKENS_CTE} SELECT token, CAST(count(*) AS BIGINT) AS token_count FROM toks GROUP BY token"
 
@@ -68,6 +68,8 @@ FROM (SELECT token, CAST(count(*) AS BIGINT) AS token_count FROM toks GROUP BY t
 TOKEN_COUNTS_BY_FILE_SQL = f"""WITH {_TOKENS_CTE}
 SELECT file_name, token, CAST(count(*) AS BIGINT) AS token_count FROM toks GROUP BY file_name, token"""
 
+TOKEN_INDEX_SQL = f"""WITH {_TOKENS_CTE}
+SELECT token, file_name, list(DISTINCT line_no ORDER BY line_no) AS line_nos FROM toks GROUP BY token, file_name"""
 
 TOKEN_RELEVANCE_BY_FILE_SQL = f"""WITH {_TOKENS_CTE},
 counts AS (SELECT file_name, token, CAST(count(*) AS BIGINT) AS token_count FROM toks GROUP BY ALL),

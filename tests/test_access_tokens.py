@@ -10,8 +10,11 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens.operators import access, tokens
+from clicklens.plans import jobs
+from clicklens.session import checkpoint_root
 from clicklens.sources.sinks import write_text_lines
 from conftest import rows
 
@@ -100,3 +103,25 @@ def test_token_relevance_weighs_counts_by_how_few_files_hold_a_token(spark):
     found = {(r.file_name, r.token): (r.file_count, r.score) for r in tokens.token_relevance(counts).collect()}
     assert found == {(name, t): (held[t], pytest.approx(own.count(t) * math.log(4 / held[t]))) for name, own in files.items() for t in own}
     assert found["c", "x"][1] == 0
+
+
+def test_index_holds_every_line_of_a_token_in_token_order(spark, tmp_path):
+    checkpoint_root(spark)
+    _lines(spark, TOKEN_LINES, "a.txt").union(_lines(spark, TOKEN_LINES[:2] * 2, "b.txt")).write.parquet(str(tmp_path / "token_lines.parquet"))
+    index = jobs.token_index_job(spark, str(tmp_path), str(tmp_path / "index"))
+    expected = {("a", "a.txt"): [1, 2, 3], ("b", "a.txt"): [1, 2], ("", "a.txt"): [3, 4, 5], ("A", "a.txt"): [4], (" b", "a.txt"): [4],
+                ("a", "b.txt"): [1, 2, 3, 4], ("b", "b.txt"): [1, 2, 3, 4]}
+    assert {(r.token, r.file_name): r.line_nos for r in index.collect()} == expected
+    files = index.groupBy(F.input_file_name()).agg(F.min(F.struct("token", "file_name")).alias("a"), F.max(F.struct("token", "file_name")).alias("b"))
+    ends = sorted((tuple(r.a), tuple(r.b)) for r in files.collect())
+    assert all(one[1] < two[0] for one, two in zip(ends, ends[1:]))
+
+
+def test_billed_bandwidth_leaves_out_the_busiest_intervals(spark):
+    def log(server, intervals):
+        values = [f'1.1.1.1 - - [{1 + k // 288:02}/Feb/2021:{k % 288 // 12:02}:{k % 12 * 5:02}:00 +0000] "GET /a HTTP/1.1" 200 {k + 1}' for k in range(intervals)]
+        return _lines(spark, values, f"{server}/access.log")
+
+    parsed = access.parse_access_lines(log("one", 403).union(log("two/x", 404)).union(log("three", 1000)))
+    found = rows(access.billable_bandwidth(parsed), "server", "month", "peak_bytes", "billed_bytes")
+    assert found == [("one", "202102", 403.0, 0.0), ("three", "202102", 1000.0, 597.0), ("two/x", "202102", 404.0, 1.0)]
